@@ -75,7 +75,7 @@ def filter_groups(df: DataFrame, by: str | Sequence[str], passes: Column) -> Dat
     aggregate Column such as ``F.avg('age') <= 40``). NULL keys never pass."""
     by = _cols(by)
     kept = df.groupBy(*by).agg(passes.alias("__pass")).where(F.col("__pass")).drop("__pass")
-    return df.join(kept, by, "left_semi")
+    return df.join(kept, by, "left_semi").select(*df.columns)
 
 
 def largest_flag(df: DataFrame, label: str, count: str, flag: str = "is_top") -> DataFrame:

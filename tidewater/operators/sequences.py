@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.relational import join_null_safe
+
 
 def with_series_context(df: DataFrame, by: str, order: Sequence[str], value: str,
                         chunk_size: int = 1_000_000) -> DataFrame:
@@ -85,7 +87,7 @@ def replace_group_max(df: DataFrame, by: str, value: str, replacement: float = 0
     """Replace every occurrence of each group's largest non-null ``value`` by
     ``replacement``; NULLs stay NULL."""
     best = df.groupBy(by).agg(F.max(value).alias("__max"))
-    joined = df.join(best, by, "left")
+    joined = join_null_safe(df, best, [by], "left")
     return joined.withColumn(
         value, F.when(F.col(value) == F.col("__max"), F.lit(replacement).cast(df.schema[value].dataType))
         .otherwise(F.col(value))).drop("__max")
