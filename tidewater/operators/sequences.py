@@ -57,7 +57,7 @@ def with_series_context(df: DataFrame, by: str, order: Sequence[str], value: str
                     F.lit(0)))
                 .select(by, "__chunk", "__prev_last", "__first_flag", "__offset"))
 
-    joined = inner.join(stitched, [by, "__chunk"])
+    joined = join_null_safe(inner, stitched, [by, "__chunk"])
     return (joined
             .withColumn("__prev", F.when(F.col("__rn") == 1, F.col("__prev_last")).otherwise(F.col("__lag")))
             .withColumn("__run", (F.col("__offset") + F.col("__first_flag") + F.col("__run_in")).cast("long"))
