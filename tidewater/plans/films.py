@@ -353,12 +353,13 @@ def rental_clustered_join(rental: DataFrame, inventory: DataFrame, warehouse: st
                           suffix: str = "") -> DataFrame:
     """Store rentals and copies bucketed and sorted by ``inventory_id`` into the same
     number of buckets, then join the stored tables: both sides are already
-    partitioned by the key, so the plan has no exchange."""
+    partitioned by the key, so the plan has no exchange. The merge-join hint keeps the
+    bucketed plan even when one side is small enough to broadcast."""
     r = tables.write_clustered(rental.select("rental_id", "inventory_id", "rental_date"),
                                f"rental_by_copy{suffix}", f"{warehouse}/rental", ["inventory_id"], buckets)
     i = tables.write_clustered(inventory.select("inventory_id", "film_id"),
                                f"inventory_by_copy{suffix}", f"{warehouse}/inventory", ["inventory_id"], buckets)
-    return r.join(i, "inventory_id").select("rental_id", "inventory_id", "film_id", "rental_date")
+    return r.join(i.hint("merge"), "inventory_id").select("rental_id", "inventory_id", "film_id", "rental_date")
 
 
 RENTAL_CLUSTERED_JOIN_SQL = """

@@ -168,6 +168,12 @@ def records_per_file(spark: SparkSession, path: str, glob: str = "*.json",
         reader = reader.schema(schema)
     df = reader.json(path)
     files = spark.createDataFrame([(f,) for f in df.inputFiles()], "file string")
-    counts = df.select(F.col("_metadata.file_path").alias("file")).groupBy("file").count()
-    return (files.join(counts, "file", "left")
+    counts = df.select(normalize_uri(F.col("_metadata.file_path")).alias("file")).groupBy("file").count()
+    return (files.withColumn("file", normalize_uri(F.col("file"))).join(counts, "file", "left")
             .select("file", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("records")))
+
+
+def normalize_uri(col):
+    """One spelling for file URIs: ``scheme:///path`` (empty authority, as in file
+    metadata) and ``scheme:/path`` (as in listings) both become ``scheme:/path``."""
+    return F.regexp_replace(col, r"^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.functions.dates import day_bucket
 from tidewater.plans.reviews import REVIEW_COLUMNS, REVIEW_SCHEMA, clean
 from tidewater.sources import tables
-from tidewater.sources.files import CSV_OPTIONS, JSON_OPTIONS
+from tidewater.sources.files import CSV_OPTIONS, JSON_OPTIONS, normalize_uri
 
 # landing files mark NULL as \N so that empty text survives the CSV round trip
 LANDING_CSV_OPTIONS = {**CSV_OPTIONS, "nullValue": "\\N", "multiLine": "true"}
@@ -52,8 +52,9 @@ def route_files(spark: SparkSession, landing: str) -> DataFrame:
     sizes come from the file metadata of a byte-free ``binaryFile`` scan, which has no
     row for an empty file."""
     listing = spark.read.format("binaryFile").load(landing)
-    names = spark.createDataFrame([(f,) for f in listing.inputFiles()], "file string")
-    sizes = listing.select(F.col("path").alias("file"), F.col("length").alias("bytes"))
+    names = spark.createDataFrame([(f,) for f in listing.inputFiles()], "file string").select(
+        normalize_uri(F.col("file")).alias("file"))
+    sizes = listing.select(normalize_uri(F.col("path")).alias("file"), F.col("length").alias("bytes"))
     return (names.join(sizes, "file", "left")
             .select("file", F.coalesce(F.col("bytes"), F.lit(0)).cast("long").alias("bytes"))
             .withColumn("route", F.when(F.col("bytes") == 0, F.lit("empty")).otherwise(F.lit("clean"))))
