@@ -91,8 +91,9 @@ def test_exact_percentiles_match_numpy(spark):
     values = [float(rnd.randrange(0, 50)) for _ in range(3000)] + [7.0] * 1500 + [rnd.gauss(0, 100) for _ in range(500)]
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
     ps = [0.0, 0.01, 0.25, 0.5, 0.75, 0.999, 1.0]
-    for accuracy in (50, 1_000_000):
-        got = [r["value"] for r in stats.exact_percentiles(df, "x", ps, accuracy).collect()]
+    # few_distinct=0 forces the bracket selection; the default takes the one-pass aggregate
+    for accuracy, few in ((50, 0), (1_000_000, 0), (1_000_000, 100_000)):
+        got = [r["value"] for r in stats.exact_percentiles(df, "x", ps, accuracy, few).collect()]
         want = list(np.percentile(np.array(values), [p * 100 for p in ps]))
         assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9) for a, b in zip(got, want))
 

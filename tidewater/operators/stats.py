@@ -43,27 +43,34 @@ def describe_aggs(value: str) -> list[Column]:
 
 
 def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float],
-                      accuracy: int = 1_000_000) -> DataFrame:
+                      accuracy: int = 1_000_000, few_distinct: int = 100_000) -> DataFrame:
     """Exact percentiles with linear interpolation (NumPy's default method): the p-th
     percentile of n sorted values ``v`` is ``v[lo] + (h - lo) * (v[hi] - v[lo])`` with
     ``h = p * (n - 1)``, ``lo = floor(h)``, ``hi = ceil(h)``.
 
     Returns one row per requested p: ``(idx, p, value)``; value is NULL when the column
-    has no non-null value. Three scans, none of which gathers the column in one place:
-
-    1. count the non-null values;
-    2. ``percentile_approx`` with rank error ``n / accuracy`` brackets every wanted rank
-       between two values;
-    3. one scan counts values below each bracket and groups the values inside the
-       brackets by distinct value; a running count inside each small bracket finds the
-       exact rank.
+    has no non-null value. No step gathers the column in one place:
+
+    1. one scan counts the values and estimates how many are distinct;
+    2. with few distinct values Spark's exact ``percentile`` aggregate is used - its
+       buffer holds one counter per distinct value;
+    3. otherwise ``percentile_approx`` (rank error ``n / accuracy``) brackets every
+       wanted rank between two values, one scan counts the values below each bracket
+       and groups the values inside the brackets by distinct value, and a running count
+       inside each small bracket finds the exact rank.
     """
     spark = df.sparkSession
     vals = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = vals.count()
+    first = vals.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("v", 0.05).alias("d")).first()
+    n, distinct = first["n"], first["d"]
     schema = "idx int, p double, value double"
     if n == 0:
         return spark.createDataFrame([(i, float(p), None) for i, p in enumerate(ps)], schema)
+    if distinct <= few_distinct:
+        q = vals.agg(F.percentile("v", [float(p) for p in ps]).alias("q"))
+        zipped = F.arrays_zip(F.array(*[F.lit(float(p)) for p in ps]).alias("p"), F.col("q").alias("value"))
+        return q.select(F.posexplode(zipped).alias("idx", "e")).select(
+            F.col("idx").cast("int"), F.col("e.p").alias("p"), F.col("e.value").alias("value"))
 
     targets = []
     ranks = set()
@@ -75,65 +82,75 @@ def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float],
     ranks = sorted(ranks)
 
     margin = int(math.ceil(n / accuracy)) + 2
+    found = None
     for _attempt in range(4):
         found = _select_ranks(vals, n, ranks, margin, accuracy)
         if found is not None:
             break
         margin *= 8
-    else:
+    if found is None:
         found = _select_ranks(vals, n, ranks, n + 1, accuracy)
-    rank_values = found  # DataFrame (rank long, v double)
 
     rows = [(i, float(p), h, lo, hi) for i, (p, (h, lo, hi)) in enumerate(zip(ps, targets))]
     want = spark.createDataFrame(rows, "idx int, p double, h double, lo long, hi long")
-    lo_v = rank_values.select(F.col("rank").alias("lo"), F.col("v").alias("v_lo"))
-    hi_v = rank_values.select(F.col("rank").alias("hi"), F.col("v").alias("v_hi"))
+    lo_v = found.select(F.col("rank").alias("lo"), F.col("v").alias("v_lo"))
+    hi_v = found.select(F.col("rank").alias("hi"), F.col("v").alias("v_hi"))
     return (want.join(F.broadcast(lo_v), "lo").join(F.broadcast(hi_v), "hi")
             .select("idx", "p",
                     (F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))).alias("value"))
             .orderBy("idx"))
 
 
+def _count_true(conds):
+    total = None
+    for c in conds:
+        term = c.cast("int")
+        total = term if total is None else total + term
+    return total
+
+
 def _select_ranks(vals: DataFrame, n: int, ranks: list[int], margin: int, accuracy: int):
-    """Values at the given 0-based ranks, or None when a bracket missed its rank."""
+    """Values at the given 0-based ranks, or None when a bracket missed its rank.
+
+    Bracket bounds rise with the rank, so the brackets holding a value form one run
+    ``[H, L)``: ``L`` counts lower bounds <= v and ``H`` upper bounds < v. Both are
+    sums of compiled comparisons, and ``L`` also indexes the histogram that gives the
+    number of values below every lower bound.
+    """
     spark = vals.sparkSession
-    # bracket percentages around each rank; 0 and 1 mean "unbounded" on that side
     q = []
     for r in ranks:
         q.append(max(0.0, (r - margin) / n))
         q.append(min(1.0, (r + 1 + margin) / n))
     approx = vals.agg(F.percentile_approx("v", q, accuracy).alias("q")).first()["q"]
-    brackets = []
-    for i, r in enumerate(ranks):
-        lo = approx[2 * i] if q[2 * i] > 0.0 else -math.inf
-        hi = approx[2 * i + 1] if q[2 * i + 1] < 1.0 else math.inf
-        brackets.append((i, r, float(lo), float(hi)))
-
-    los = sorted({b[2] for b in brackets})
-    los_arr = F.array(*[F.lit(x) for x in los])
-    # how many values lie below each distinct lower bound: histogram over the bounds
-    hist = (vals.select(F.size(F.filter(los_arr, lambda b: b <= F.col("v"))).alias("bucket"))
-            .groupBy("bucket").count().collect())
-    counts = {row["bucket"]: row["count"] for row in hist}
-    below = {}
-    running = 0
-    for j, bound in enumerate(los):
-        running += counts.get(j, 0)
-        below[bound] = running  # values v with fewer than j+1 bounds <= v, i.e. v < bound
-
-    bracket_arr = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
-                            for i, _, lo, hi in brackets])
-    inside = (vals.select("v", F.explode(F.filter(bracket_arr, lambda b: (F.col("v") >= b["lo"]) & (F.col("v") <= b["hi"]))).alias("b"))
-              .select(F.col("b.i").alias("i"), "v")
+    los, his = [], []
+    for i in range(len(ranks)):
+        los.append(float(approx[2 * i]) if q[2 * i] > 0.0 else -math.inf)
+        his.append(float(approx[2 * i + 1]) if q[2 * i + 1] < 1.0 else math.inf)
+    for i in range(1, len(ranks)):  # keep both bound sequences non-decreasing
+        los[i] = max(los[i], los[i - 1])
+        his[i] = max(his[i], his[i - 1])
+
+    v = F.col("v")
+    keyed = vals.select("v", _count_true([F.lit(lo) <= v for lo in los]).alias("L"),
+                        _count_true([F.lit(hi) < v for hi in his]).alias("H"))
+    # values below lower bound i are the values with L <= i
+    hist = {row["L"]: row["count"] for row in keyed.groupBy("L").count().collect()}
+    below, running = [], 0
+    for i in range(len(ranks)):
+        running += hist.get(i, 0)
+        below.append(running)
+
+    inside = (keyed.where(F.col("H") < F.col("L"))
+              .select(F.explode(F.sequence(F.col("H"), F.col("L") - 1)).alias("i"), "v")
               .groupBy("i", "v").count())
-    local = spark.createDataFrame(
-        [(i, r, r - below[lo]) for i, r, lo, _ in brackets], "i int, rank long, k long")
+    local = spark.createDataFrame([(i, r, r - below[i]) for i, r in enumerate(ranks)], "i int, rank long, k long")
     w = Window.partitionBy("i").orderBy("v")
     ranked = (inside.withColumn("cum", F.sum("count").over(w.rowsBetween(Window.unboundedPreceding, 0)))
               .join(F.broadcast(local), "i")
               .where((F.col("cum") > F.col("k")) & (F.col("cum") - F.col("count") <= F.col("k"))))
     # at most one row per wanted rank reaches the driver
     got = ranked.select("rank", "v").collect()
-    if len({row["rank"] for row in got}) != len(ranks) or any(b[1] - below[b[2]] < 0 for b in brackets):
+    if len({row["rank"] for row in got}) != len(ranks) or any(r - below[i] < 0 for i, r in enumerate(ranks)):
         return None
     return spark.createDataFrame([(row["rank"], row["v"]) for row in got], "rank long, v double")
