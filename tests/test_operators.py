@@ -240,3 +240,36 @@ def test_dense_and_wide_counts(spark):
                      (None, None): 0}
     wide = {r["n"]: (r["2022-01"], r["2022-02"]) for r in pivot_counts(df.where("m IS NOT NULL"), "n", "m").collect()}
     assert wide == {"x": (2, None), "y": (None, 1), None: (1, None)}
+
+
+def test_udf_hooks_equal_native_forms(spark):
+    from tidewater.functions import band
+    from tidewater.operators import udf
+
+    ages = spark.createDataFrame([(a,) for a in [15, 16, 35, 36, 70, 71, 100, 101, None]], "age int")
+
+    def py_band(a):
+        if a is None or a != a:
+            return "else"
+        if 16 <= a <= 35:
+            return "young"
+        if 35 < a <= 70:
+            return "adult"
+        return "retiree" if 70 < a <= 100 else "else"
+    got = [r[0] for r in ages.select(udf.apply_scalar("age", py_band, "string")).collect()]
+    want = [r[0] for r in ages.select(band(F.col("age"), [16, 35, 70, 100], ["young", "adult", "retiree"], "else")).collect()]
+    assert got == want
+    df = spark.createDataFrame([("x", 30, 10), ("x", 50, 10), ("y", 20, 5), ("z", 40, 6)], "occ string, age int, h int")
+    via_pandas = udf.apply_group_filter(df, "occ", lambda g: g["age"].mean() <= 40 and g["h"].min() > 5)
+    native = relational.filter_groups(df, "occ", (F.avg("age") <= 40) & (F.min("h") > 5))
+    assert sorted(via_pandas.collect()) == sorted(native.collect())
+
+
+def test_salted_aggregate_and_dedupe(spark):
+    rows = [("hub", i, float(i)) for i in range(200)] + [("b", 5, 1.0), (None, 7, 2.0)]
+    df = spark.createDataFrame(rows, "k string, i int, x double")
+    got = {r["k"]: (r["n"], r["sum_x"], r["min_i"], r["max_i"])
+           for r in skew.salted_aggregate(df, ["k"], sums=["x"], mins=["i"], maxes=["i"], buckets=5).collect()}
+    assert got == {"hub": (200, float(sum(range(200))), 0, 199), "b": (1, 1.0, 5, 5), None: (1, 2.0, 7, 7)}
+    d = spark.createDataFrame([(1, 3, "c"), (1, 1, "a"), (1, None, "n"), (2, None, "z")], "k int, o int, v string")
+    assert sorted(tuple(r) for r in relational.dedupe_by_key(d, "k", "o").collect()) == [(1, 1, "a"), (2, None, "z")]

@@ -31,7 +31,10 @@ def violations(df: DataFrame, rules: Rules) -> DataFrame:
     """One row per broken rule per row: ``table_name, rule, column_name, row_key,
     bad_value``. Primary key: NULL (``bad_value`` NULL) or repeated (every row of the
     repeated key is listed). Not null: the NULL value. Foreign key: a non-null value
-    missing from the parent (a NULL foreign key is legal). Length: the text length."""
+    missing from the parent (a NULL foreign key is legal). Length: the text length.
+
+    Each NULL rule is its own filter: it is pushed into the Parquet scan, where row
+    groups whose statistics show no NULL are skipped without being read."""
     parts = []
 
     def emit(frame: DataFrame, rule: str, column: str, bad):

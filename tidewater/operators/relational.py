@@ -70,6 +70,15 @@ def top_row_per_group(df: DataFrame, by: str | Sequence[str], order: Sequence[Co
     return best.select("__best.__row.*")
 
 
+def dedupe_by_key(df: DataFrame, keys: str | Sequence[str], order: str) -> DataFrame:
+    """One row per key: the row with the smallest ``order`` value (NULL last). Unlike
+    ``dropDuplicates`` the kept row is the same on every run."""
+    keys = _cols(keys)
+    row = F.struct(*[F.col(c) for c in df.columns])
+    ranked = F.struct(F.col(order).isNull().alias("__n"), F.col(order).alias("__o"), row.alias("__row"))
+    return df.groupBy(*keys).agg(F.min(ranked).alias("__best")).select("__best.__row.*")
+
+
 def filter_groups(df: DataFrame, by: str | Sequence[str], passes: Column) -> DataFrame:
     """The original rows of every group whose aggregate test ``passes`` holds (an
     aggregate Column such as ``F.avg('age') <= 40``). NULL keys never pass."""

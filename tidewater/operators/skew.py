@@ -27,6 +27,21 @@ def salted_count(df: DataFrame, keys: Sequence[str], buckets: int = 16, name: st
     return first.groupBy(*keys).agg(F.sum("__n").alias(name))
 
 
+def salted_aggregate(df: DataFrame, keys: Sequence[str], sums: Sequence[str] = (), mins: Sequence[str] = (),
+                     maxes: Sequence[str] = (), buckets: int = 16) -> DataFrame:
+    """Row count, sums, minima and maxima per ``keys`` in two stages (per key and salt,
+    then per key), so a hot key's rows are combined by ``buckets`` tasks before one
+    task sees them. Only aggregates that combine exactly (count, sum, min, max)."""
+    keys = list(keys)
+    first = (df.withColumn("__salt", row_salt(df, buckets))
+             .groupBy(*keys, "__salt")
+             .agg(F.count(F.lit(1)).alias("__n"), *[F.sum(c).alias(f"__s_{c}") for c in sums],
+                  *[F.min(c).alias(f"__lo_{c}") for c in mins], *[F.max(c).alias(f"__hi_{c}") for c in maxes]))
+    return first.groupBy(*keys).agg(
+        F.sum("__n").alias("n"), *[F.sum(f"__s_{c}").alias(f"sum_{c}") for c in sums],
+        *[F.min(f"__lo_{c}").alias(f"min_{c}") for c in mins], *[F.max(f"__hi_{c}").alias(f"max_{c}") for c in maxes])
+
+
 def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left",
                 buckets: int = 16) -> DataFrame:
     """Equi-join where one key of ``big`` may hold a large share of its rows.

@@ -1,0 +1,34 @@
+"""Hooks for callers' own Python functions, vectorised through Arrow.
+
+The built-in jobs do not need them - banding and group filters have native forms
+(``functions.band``, ``relational.filter_groups``) that stay in the JVM. These are for
+logic that Spark's functions cannot express.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def apply_scalar(col: Column | str, fn: Callable[[object], object], return_type: str) -> Column:
+    """``Series.apply(fn)`` as a pandas UDF: ``fn`` maps one value to one value and is
+    called on Arrow batches, not row by row through the JVM boundary."""
+    @F.pandas_udf(return_type)
+    def apply(values: pd.Series) -> pd.Series:
+        return values.apply(fn)
+    return apply(F.col(col) if isinstance(col, str) else col)
+
+
+def apply_group_filter(df: DataFrame, by: Sequence[str] | str, keep: Callable[[pd.DataFrame], bool]) -> DataFrame:
+    """``groupby(by).filter(keep)``: the rows of every group for which ``keep(group)`` is
+    true. Each group is handed to ``keep`` whole, so each group must fit in one task's
+    memory; prefer ``relational.filter_groups`` when the test is an aggregate."""
+    by = [by] if isinstance(by, str) else list(by)
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        return group if keep(group) else group.iloc[0:0]
+    return df.groupBy(*by).applyInPandas(run, schema=df.schema)
