@@ -73,7 +73,7 @@ def test_json_array_export_and_records_per_file(spark, tmp):
 def test_partitioned_write_bounds_files(spark, tmp):
     rows = [(i, dt.date(2024, 1, 1 + i % 3)) for i in range(100)]
     df = spark.createDataFrame(rows, "id int, day date")
-    files.write_partitioned(df, f"{tmp}/p", "day", 7, spread=2)
+    files.write_partitioned(df, f"{tmp}/p", "day", 7)
     back = spark.read.parquet(f"{tmp}/p")
     assert sorted(tuple(r) for r in back.select("id", "day").collect()) == sorted(rows)
     per_file = back.groupBy(F.input_file_name().alias("f")).agg(F.count(F.lit(1)).alias("n"),

@@ -22,14 +22,13 @@ def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     Stored rows never change; several new rows sharing a key are all inserted; a NULL
     key equals nothing, so such rows are inserted on every run.
     """
-    existing = target.select(*keys).dropna().distinct()
-    return source.join(existing, list(keys), "left_anti")
+    return source.join(target.select(*keys).dropna(), list(keys), "left_anti")
 
 
 def delete_matching(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``DELETE FROM target USING source``: target rows whose key equals no source key
     (rows with a NULL key always survive)."""
-    return target.join(source.select(*keys).distinct(), list(keys), "left_anti")
+    return target.join(source.select(*keys).dropna(), list(keys), "left_anti")
 
 
 def replace_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -90,11 +90,11 @@ FROM app_reviews GROUP BY 1
 """
 
 
-def partitioned_write(cleaned: DataFrame, path: str, max_rows: int, spread: int = 4) -> DataFrame:
+def partitioned_write(cleaned: DataFrame, path: str, max_rows: int) -> DataFrame:
     """Write as a table partitioned by ``review_day`` (one folder per day) with at most
     ``max_rows`` rows per file, and read it back."""
     with_day = cleaned.withColumn("review_day", F.to_date("created_at"))
-    files.write_partitioned(with_day, path, "review_day", max_rows, spread)
+    files.write_partitioned(with_day, path, "review_day", max_rows)
     return cleaned.sparkSession.read.parquet(path).select(*REVIEW_COLUMNS, "review_day")
 
 
@@ -137,4 +137,4 @@ def run_daily_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return partitioned_write(_cleaned(spark, tables_dir), scratch_path(spark, "reviews-by-day"), max_rows=50)
+    return partitioned_write(_cleaned(spark, tables_dir), scratch_path(spark, "reviews-by-day"), max_rows=10_000)

@@ -144,16 +144,14 @@ def read_merged_schema(spark: SparkSession, path: str, columns: Sequence[str] |
     return df.select(*columns) if columns else df
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, max_rows_per_file: int,
-                      spread: int = 1) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str, max_rows_per_file: int) -> None:
     """Folder-per-value table with at most ``max_rows_per_file`` rows per file.
 
-    Rows are grouped by ``(partition_col, salt)`` first so each value is written by at
-    most ``spread`` tasks, which keeps the file count low without sending a hot value
-    to a single task when ``spread`` > 1.
+    The ``rebalance`` hint clusters rows by the partition value so each folder gets few
+    files; adaptive execution packs small values into one task and splits a value
+    holding many rows over several tasks, so a hot value is not written by one task.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max(spread, 1)))
-    (df.repartition(partition_col, salt)
+    (df.hint("rebalance", partition_col)
      .write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file)
      .partitionBy(partition_col).parquet(path))
 
