@@ -5,6 +5,7 @@
   checkpoint make it exactly-once: a restart processes only files not yet committed.
 * ``route_files`` / ``log_empty_files`` - zero-byte files are logged as empty; every
   other file goes to cleaning (a zero-byte or header-only file yields no rows).
+  ``ingest_and_route`` runs the ingest stream and logs new empty files on every poll.
 * ``start_document_load`` - a second stream over the cleaned folder that writes each
   new cleaned row once as a JSON document.
 * ``start_daily_rating`` - per-day score sums and counts kept in streaming state and
@@ -69,6 +70,25 @@ def log_empty_files(spark: SparkSession, landing: str, log_dir: str) -> DataFram
     return tables.read(spark, log_dir)
 
 
+def ingest_and_route(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, log_dir: str,
+                     available_now: bool = False, max_polls: int | None = None) -> StreamingQuery:
+    """Run the ingest stream and, every poll interval while it runs, log newly landed
+    zero-byte files. With ``available_now`` the stream processes what has landed and
+    stops; otherwise it keeps polling until stopped (or for ``max_polls`` polls)."""
+    query = start_ingest(spark, landing, out_dir, checkpoint, available_now)
+    polls = 0
+    seconds = int(POLL_EVERY.split()[0])
+    while True:
+        finished = query.awaitTermination(seconds)
+        log_empty_files(spark, landing, log_dir)
+        polls += 1
+        if finished or (max_polls is not None and polls >= max_polls):
+            break
+    if query.isActive:
+        query.stop()
+    return query
+
+
 def start_document_load(spark: SparkSession, cleaned_dir: str, docs_dir: str, checkpoint: str,
                         available_now: bool = False) -> StreamingQuery:
     """Load each new cleaned row once into the document store (JSON Lines at
