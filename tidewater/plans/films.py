@@ -272,6 +272,39 @@ GROUP BY c.name, month
 """
 
 
+def rental_overdue(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Per store and month of rental: rentals, rentals returned later than the film's
+    rental period (``return_date > rental_date + rental_duration days``), rentals not
+    returned, and the late share of returned rentals in percent.
+
+    The copy-to-film lookup (one row per copy) is joined first; the rentals then meet
+    it once and are counted per store and month with partial aggregation.
+    """
+    copies = inventory.select("inventory_id", "store_id", "film_id").join(
+        film.select("film_id", "rental_duration"), "film_id")
+    due = F.timestamp_add("DAY", F.col("rental_duration"), F.col("rental_date"))
+    joined = rental.select("inventory_id", "rental_date", "return_date").join(copies, "inventory_id")
+    returned = F.col("return_date").isNotNull()
+    late = returned & (F.col("return_date") > due)
+    return (joined.groupBy("store_id", F.date_format("rental_date", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("rentals"), F.count_if(late).alias("late"),
+                 F.count_if(~returned).alias("not_returned"), F.count_if(returned).alias("__returned"))
+            .select("store_id", "month", "rentals", "late", "not_returned",
+                    F.when(F.col("__returned") > 0, F.round(100.0 * F.col("late") / F.col("__returned"), 2))
+                    .alias("late_pct")))
+
+
+RENTAL_OVERDUE_SQL = """
+SELECT i.store_id, strftime(r.rental_date, '%Y-%m') AS month, COUNT(*) AS rentals,
+       COUNT(*) FILTER (WHERE r.return_date > r.rental_date + to_days(f.rental_duration)) AS late,
+       COUNT(*) FILTER (WHERE r.return_date IS NULL) AS not_returned,
+       ROUND(100.0 * COUNT(*) FILTER (WHERE r.return_date > r.rental_date + to_days(f.rental_duration))
+             / NULLIF(COUNT(r.return_date), 0), 2) AS late_pct
+FROM rental r JOIN inventory i ON r.inventory_id = i.inventory_id JOIN film f ON f.film_id = i.film_id
+GROUP BY i.store_id, month
+"""
+
+
 def films_with_cast_superset(film_actor: DataFrame) -> DataFrame:
     """Films whose cast contains the whole cast of some other film."""
     return groups_containing_another(film_actor, "film_id", "actor_id")
@@ -422,6 +455,10 @@ def run_category_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFr
                                         "film_category", "category"))
 
 
+def run_rental_overdue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rental_overdue(*_t(spark, tables_dir, "rental", "inventory", "film"))
+
+
 def run_films_with_cast_superset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return films_with_cast_superset(read_table(spark, tables_dir, "film_actor"))
 

@@ -102,6 +102,24 @@ REVIEWS_PARTITIONED_WRITE_SQL = REVIEWS_CLEAN_SQL.replace(
     "AS app_version\nFROM", "AS app_version, CAST(created_at AS DATE) AS review_day\nFROM")
 
 
+def reply_latency(cleaned: DataFrame) -> DataFrame:
+    """Developer replies per month of review and score: replied reviews, mean and
+    maximum hours from review to reply. Reviews without a reply time are left out."""
+    hours = F.timestamp_diff("SECOND", F.col("created_at"), F.col("replied_at")) / 3600.0
+    return (cleaned.where(F.col("replied_at").isNotNull())
+            .groupBy(F.date_format("created_at", "yyyy-MM").alias("month"), "score")
+            .agg(F.count(F.lit(1)).alias("replies"), F.round(F.avg(hours), 2).alias("avg_hours"),
+                 F.round(F.max(hours), 2).alias("max_hours")))
+
+
+REVIEWS_REPLY_LATENCY_SQL = """
+SELECT strftime(created_at, '%Y-%m') AS month, score, COUNT(*) AS replies,
+       ROUND(AVG(date_diff('second', created_at, replied_at) / 3600.0), 2) AS avg_hours,
+       ROUND(MAX(date_diff('second', created_at, replied_at) / 3600.0), 2) AS max_hours
+FROM app_reviews WHERE replied_at IS NOT NULL GROUP BY month, score
+"""
+
+
 def read_grown_schema(spark: SparkSession, path: str) -> DataFrame:
     """Review files written over time, older ones without the reply and app-version
     columns, as one table with the full column set."""
@@ -136,5 +154,9 @@ def run_daily_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_rating(_cleaned(spark, tables_dir))
 
 
+def run_reply_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reply_latency(_cleaned(spark, tables_dir))
+
+
 def run_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partitioned_write(_cleaned(spark, tables_dir), scratch_path(spark, "reviews-by-day"), max_rows=10_000)
