@@ -105,6 +105,27 @@ SELECT experience_level, biggest_salary, experience_category, matches, MAX(mx) O
 """
 
 
+def remote_premium(df: DataFrame) -> DataFrame:
+    """Per experience level: mean USD salary on site (remote ratio 0), hybrid (50) and
+    fully remote (100), and the remote premium (remote minus on-site mean). One pass
+    of conditional aggregates; NULL where a level has no such answers."""
+    usd, ratio = F.col("salary_in_usd"), F.col("remote_ratio")
+    return (df.where(F.col("experience_level").isNotNull()).groupBy("experience_level")
+            .agg(F.avg(F.when(ratio == 0, usd)).alias("onsite_avg"),
+                 F.avg(F.when(ratio == 50, usd)).alias("hybrid_avg"),
+                 F.avg(F.when(ratio == 100, usd)).alias("remote_avg"))
+            .withColumn("remote_premium", F.col("remote_avg") - F.col("onsite_avg")))
+
+
+SALARY_REMOTE_PREMIUM_SQL = """
+SELECT experience_level, AVG(salary_in_usd) FILTER (WHERE remote_ratio = 0) AS onsite_avg,
+       AVG(salary_in_usd) FILTER (WHERE remote_ratio = 50) AS hybrid_avg,
+       AVG(salary_in_usd) FILTER (WHERE remote_ratio = 100) AS remote_avg,
+       AVG(salary_in_usd) FILTER (WHERE remote_ratio = 100) - AVG(salary_in_usd) FILTER (WHERE remote_ratio = 0) AS remote_premium
+FROM salaries WHERE experience_level IS NOT NULL GROUP BY experience_level
+"""
+
+
 def load_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the survey CSV with the twelve columns declared in table order (no type
     inference); short lines are padded with NULL."""
@@ -131,3 +152,7 @@ def run_best_per_level(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_best_rejoined(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best_rejoined(_salaries(spark, tables_dir), scratch_path(spark, "salary-labels"))
+
+
+def run_remote_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return remote_premium(_salaries(spark, tables_dir))
