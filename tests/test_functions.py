@@ -27,7 +27,7 @@ from tidewater.functions import (
 
 
 def python_clean(text: str) -> str:
-    """Reference cleaning with Python's ``re``: keep word characters, whitespace and
+    """Independent cleaning with Python's ``re``: keep word characters, whitespace and
     ,.!? (Python's \\w is letters, digits and underscore of any script)."""
     return re.sub(r"[^\w\s,.!?]", "", text)
 

@@ -1,4 +1,4 @@
-"""Adult census survey: shares, grouped statistics, age bands and group filters.
+"""Adult census records: shares, grouped statistics, age bands and group filters.
 
 Text is compared exactly as stored (``' Male'``, ``'male'`` and ``'>50K.'`` match
 nothing). Shares and means are rounded to 2 places, halves to even. Every statistic is
@@ -212,7 +212,7 @@ HEAD_ROWS_SQL = "SELECT * FROM census ORDER BY row_id LIMIT 5"
 
 def load_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the census CSV (header line) with inferred types; inferred integer columns
-    are then widened to the survey's column widths (int or bigint)."""
+    are then widened to the census table's column widths (int or bigint)."""
     df = files.read_csv_inferred(spark, path)
     wanted = {f.name: f.dataType for f in spark.createDataFrame([], CENSUS_SCHEMA).schema.fields}
     cols = []

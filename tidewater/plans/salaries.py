@@ -1,4 +1,4 @@
-"""Data-job salary survey: grouped statistics, ranking, best rows per level, a CSV
+"""Data-job salary answers: grouped statistics, ranking, best rows per level, a CSV
 round trip and a CSV load with a declared schema."""
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ FROM salaries s JOIN (SELECT experience_level, MAX(salary_in_usd) AS biggest_sal
 def best_rejoined(df: DataFrame, csv_dir: str) -> DataFrame:
     """One top earner per level labelled (``MI`` middle, ``SE`` senior, else NULL),
     written to CSV with a header and read back with inferred types, then rejoined to
-    the survey on (salary, residence): ``matches`` per level and the largest matched
+    the salary table on (salary, residence): ``matches`` per level and the largest matched
     salary over all levels."""
     spark = df.sparkSession
     one = (best_per_level(df).groupBy("experience_level")
@@ -81,8 +81,8 @@ def best_rejoined(df: DataFrame, csv_dir: str) -> DataFrame:
     back = files.read_csv_inferred(spark, csv_dir)
     back = back.select("experience_level", F.col("biggest_salary").cast("bigint"), "employee_residence",
                        F.col("experience_category").cast("string"))
-    survey = df.select(F.col("salary_in_usd").alias("__s"), F.col("employee_residence").alias("__r"))
-    matched = back.join(survey, (back["biggest_salary"] == survey["__s"]) & (back["employee_residence"] == survey["__r"]),
+    answers = df.select(F.col("salary_in_usd").alias("__s"), F.col("employee_residence").alias("__r"))
+    matched = back.join(answers, (back["biggest_salary"] == answers["__s"]) & (back["employee_residence"] == answers["__r"]),
                         "left")
     per_level = matched.groupBy("experience_level", "biggest_salary", "experience_category").agg(
         F.count("__s").alias("matches"), F.max("__s").alias("__m"))
@@ -127,7 +127,7 @@ FROM salaries WHERE experience_level IS NOT NULL GROUP BY experience_level
 
 
 def load_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the survey CSV with the twelve columns declared in table order (no type
+    """Read the salary CSV with the twelve columns declared in table order (no type
     inference); short lines are padded with NULL."""
     return files.read_csv_typed(spark, path, SALARIES_SCHEMA)
 
