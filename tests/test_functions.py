@@ -33,6 +33,7 @@ def python_clean(text: str) -> str:
 
 
 def test_clean_text_matches_python_on_mixed_scripts(spark):
+    # review-like texts made up for the test
     samples = [
         "Great app!!! 👍👍", "Ça marche très bien, merci.", "Отличное приложение", "don't - can't",
         "line one\nline \"two\"", "   padded   ", "", "日本語のテキスト。", "emoji only 🎉🎉", "tab\tand\x0bvt",
