@@ -49,7 +49,8 @@ def test_chunked_series_equal_whole_series(spark):
         for i in range(n):
             rows.append((user, rnd.randrange(0, 5000), None, rnd.choice([0.0, 1.0, 1.0, 2.0, None])))
     df = spark.createDataFrame(rows, "u long, event_id long, ts timestamp_ntz, v double")
-    for chunk in (7, 100, 10 ** 9):
+    # None: only the dominant user (400 of 450 rows) is cut into chunks
+    for chunk in (7, 100, 10 ** 9, None):
         got = {(r["u"], r["run"]): (r["v"], r["length"])
                for r in sequences.run_length_encode(df, "u", ["event_id", "ts"], "v", chunk).collect()}
         expect = {}

@@ -18,22 +18,47 @@ from pyspark.sql import functions as F
 from tidewater.operators.relational import join_null_safe
 
 
+def chunk_hot_series(df: DataFrame, by: str, column: str) -> DataFrame:
+    """Add ``__chunk``: 0 for ordinary series; for a series holding more than ``n / P``
+    rows (``P`` = shuffle partitions) the range of ``column`` is cut so that each
+    chunk holds about ``n / P`` rows.
+
+    At most ``P`` series can hold more than ``n / P`` rows, so the table of hot series
+    has a proven bound and is broadcast. Costs one partial aggregation per series.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_series = df.groupBy(by).agg(F.count(F.lit(1)).alias("__c"), F.min(column).alias("__lo"),
+                                    F.max(column).alias("__hi"))
+    total = df.count()
+    limit = max(1, total // max(partitions, 1))
+    hot = (per_series.where(F.col("__c") > limit)
+           .select(by, F.greatest(F.lit(1), F.ceil((F.col("__hi") - F.col("__lo") + 1)
+                                                   / F.ceil(F.col("__c") / F.lit(limit)))).alias("__w")))
+    joined = join_null_safe(df, F.broadcast(hot), [by], "left")
+    return joined.withColumn("__chunk", F.coalesce(F.floor(F.col(column) / F.col("__w")), F.lit(0)).cast("long")
+                             ).drop("__w")
+
+
 def with_series_context(df: DataFrame, by: str, order: Sequence[str], value: str,
-                        chunk_size: int = 1_000_000) -> DataFrame:
+                        chunk_size: int | None = None) -> DataFrame:
     """Add ``__prev`` (the previous element of ``value`` in the series, NULL for the
     first row) and ``__run`` (1-based number of the run of equal values, NULL equal to
     NULL) to every row.
 
-    ``order[0]`` must be numeric; rows are cut into chunks by ``floor(order[0] /
-    chunk_size)``. ``value`` is added as the last sort key so that rows tied on
-    ``order`` are placed the same way in every step.
+    ``order[0]`` must be numeric. With ``chunk_size`` every series is cut by
+    ``floor(order[0] / chunk_size)``; by default only series holding a large share of
+    the rows are cut (``chunk_hot_series``). ``value`` is added as the last sort key so
+    that rows tied on ``order`` are placed the same way in every step.
     """
     keys = list(order) + [value]
     sort_cols = [F.col(c).asc_nulls_last() for c in keys]
     # the same order as a struct (NULLs last) for max_by / min_by
     ord_struct = F.struct(*[e for i, c in enumerate(keys)
                             for e in (F.col(c).isNull().alias(f"__n{i}"), F.col(c).alias(f"__k{i}"))])
-    chunked = df.withColumn("__chunk", F.floor(F.col(order[0]) / F.lit(chunk_size)).cast("long"))
+    if chunk_size is None:
+        chunked = chunk_hot_series(df, by, order[0])
+    else:
+        chunked = df.withColumn("__chunk", F.floor(F.col(order[0]) / F.lit(chunk_size)).cast("long"))
     w = Window.partitionBy(by, "__chunk").orderBy(*sort_cols)
     inner = (chunked
              .withColumn("__rn", F.row_number().over(w))
@@ -65,7 +90,7 @@ def with_series_context(df: DataFrame, by: str, order: Sequence[str], value: str
 
 
 def run_length_encode(df: DataFrame, by: str, order: Sequence[str], value: str,
-                      chunk_size: int = 1_000_000) -> DataFrame:
+                      chunk_size: int | None = None) -> DataFrame:
     """One row per run of equal consecutive ``value`` in each series:
     ``(by, run, value, length)``. Expanding the runs restores the series."""
     ctx = with_series_context(df.select(by, *order, value), by, order, value, chunk_size)
@@ -75,7 +100,7 @@ def run_length_encode(df: DataFrame, by: str, order: Sequence[str], value: str,
 
 
 def max_after_marker(df: DataFrame, by: str, order: Sequence[str], element: str,
-                     marker: object = 0, chunk_size: int = 1_000_000) -> DataFrame:
+                     marker: object = 0, chunk_size: int | None = None) -> DataFrame:
     """Per series, the largest element whose immediate predecessor equals ``marker``;
     NULL when none does. A NULL predecessor is never the marker."""
     ctx = with_series_context(df.select(by, *order, element), by, order, element, chunk_size)

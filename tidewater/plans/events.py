@@ -78,7 +78,7 @@ FROM events
 """
 
 
-def max_after_zero(events: DataFrame, chunk_size: int = 1_000_000) -> DataFrame:
+def max_after_zero(events: DataFrame, chunk_size: int | None = None) -> DataFrame:
     """Per user, the largest ``floor(value / 10)`` directly following a 0 element."""
     elems = events.select("user_id", *SERIES_ORDER, F.floor(F.col("value") / 10).cast("long").alias("element"))
     out = sequences.max_after_marker(elems, "user_id", SERIES_ORDER, "element", 0, chunk_size)
@@ -92,7 +92,7 @@ SELECT user_id, MAX(e) FILTER (WHERE p = 0) AS max_after_zero FROM l GROUP BY us
 """
 
 
-def event_type_runs(events: DataFrame, chunk_size: int = 1_000_000) -> DataFrame:
+def event_type_runs(events: DataFrame, chunk_size: int | None = None) -> DataFrame:
     """Run-length encoding of each user's series of event types."""
     return sequences.run_length_encode(events, "user_id", SERIES_ORDER, "event_type", chunk_size)
 
