@@ -108,26 +108,25 @@ def start_daily_rating(spark: SparkSession, landing: str, out_dir: str, checkpoi
                        available_now: bool = False) -> StreamingQuery:
     """Keep per-day score sums and counts up to date as files arrive.
 
-    No watermark: a review arriving months late still updates its own day, and the
-    state holds one row per calendar day. Each micro-batch publishes the days it
-    changed to ``<out_dir>/batch_id=<n>``; a replayed batch overwrites its own folder.
+    No watermark: a review arriving months late still updates its own day; the state
+    holds one row per calendar day, so it stays small. Each micro-batch rewrites the
+    complete per-day table (one row per day) at ``out_dir``; a replayed batch writes the
+    same table again.
     """
     cleaned = clean(read_landing(spark, landing))
     per_day = (cleaned.groupBy(day_bucket(F.col("created_at")).alias("date"))
                .agg(F.sum("score").alias("score_sum"), F.count("score").alias("score_n")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(out_dir)
 
-    writer = (per_day.writeStream.outputMode("update").foreachBatch(publish)
+    writer = (per_day.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 
 def read_daily_rating(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest published totals of every day as ``(date, average_rating)``."""
-    updates = spark.read.parquet(out_dir)
-    latest = updates.groupBy("date").agg(
-        F.max_by(F.struct("score_sum", "score_n"), F.col("batch_id")).alias("t"))
-    return latest.select("date", F.when(F.col("t.score_n") > 0, F.col("t.score_sum") / F.col("t.score_n"))
+    """The published per-day totals as ``(date, average_rating)``."""
+    totals = spark.read.parquet(out_dir)
+    return totals.select("date", F.when(F.col("score_n") > 0, F.col("score_sum") / F.col("score_n"))
                          .alias("average_rating")).orderBy("date")
