@@ -4,13 +4,14 @@ ingest loop. Reviews below are made up for the test."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 
 import numpy as np
 
 from tidewater.operators import vectors
-from tidewater.plans import events, reviews
+from tidewater.plans import events, reviews, rooms
 from tidewater.session import read_table
 from tidewater.streaming import ingest
 
@@ -35,6 +36,23 @@ def test_vectors_sort_lexicographically(spark):
         [None, 5.0], [0.5, 9.0], [1.0], [1.0, 2.0]]
 
 
+def test_room_reports_export_ordered_arrays(spark, tmp):
+    # rooms and students made up for the test
+    rooms_df = spark.createDataFrame([(1, "Room #10"), (2, "Room #2"), (3, "Hall")], "id long, name string")
+    students = spark.createDataFrame([(5, "S", dt.date(2000, 1, 1), "F", 1), (6, "S", dt.date(1990, 5, 5), "M", 2),
+                                      (7, "S", dt.date(1991, 5, 5), "M", 2)],
+                                     "id long, name string, birthday date, gender string, room_id long")
+    out = {r["report"]: json.loads(r["json"]) for r in
+           rooms.export_reports_json(rooms_df, students, dt.date(2024, 6, 30), f"{tmp}/reports").collect()}
+    assert out["room_occupancy"] == [{"room_name": "Room #2", "students_count": 2},
+                                     {"room_name": "Room #10", "students_count": 1},
+                                     {"room_name": "Hall", "students_count": 0}]
+    assert [r["room_name"] for r in out["rooms_youngest"]] == ["Room #10", "Room #2"]
+    assert out["rooms_age_range"][0] == {"room_id": 2, "room_name": "Room #2", "age_range": 1}
+    assert out["rooms_mixed_gender"] == []
+    assert len(os.listdir(f"{tmp}/reports/room_occupancy")) >= 1
+
+
 def test_polling_ingest_logs_empty_files(spark, tmp):
     landing = f"{tmp}/landing"
     rows = [(f"r{i}", "u", None, "ok", 4, 0, None, dt.datetime(2024, 2, 1, 8, i), None, None, None) for i in range(3)]
