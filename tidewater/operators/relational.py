@@ -97,10 +97,29 @@ def largest_flag(df: DataFrame, label: str, count: str, flag: str = "is_top") ->
             .drop("__best"))
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_id") -> DataFrame:
-    """Number rows 1..n in ``order`` (ties in arbitrary order). A global order is one
-    partition, so apply it to aggregated, bounded tables only."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_id",
+                max_single: int = 1_000_000) -> DataFrame:
+    """Number rows 1..n in ``order`` (ties in arbitrary order).
+
+    A table checked to hold at most ``max_single`` rows is numbered with one global
+    window. A larger table is sorted across partitions and stored once with
+    ``checkpoint`` (so every pass sees the same partitions); each row's number is the
+    row count of the partitions before its own (one small table, one row per
+    partition, broadcast) plus its position inside its partition.
+    """
+    if df.limit(max_single + 1).count() <= max_single:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    ordered = df.orderBy(*order).checkpoint(eager=True)
+    tagged = ordered.withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
+    sizes = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select("__pid", F.coalesce(
+        F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("__off"))
+    # monotonically_increasing_id is (partition id << 33) + position in the partition
+    position = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
+    return (tagged.join(F.broadcast(offsets), "__pid")
+            .withColumn(name, (F.col("__off") + position + 1).cast("long"))
+            .drop("__pid", "__mid", "__off"))
 
 
 def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:

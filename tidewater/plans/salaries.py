@@ -23,13 +23,14 @@ LEVEL_LABELS = [("MI", "middle"), ("SE", "senior")]
 def ranking(df: DataFrame) -> DataFrame:
     """Mean, minimum and maximum USD salary per job title (NULL title is a group),
     numbered 1..n by descending mean, NULL means last. The numbering runs over the
-    per-title table, one row per title."""
+    per-title table (one row per title): one window when that table is small, a
+    partitioned sort with per-partition offsets otherwise."""
     per_title = df.groupBy("job_title").agg(
         F.avg("salary_in_usd").alias("avg_salary"),
         F.min("salary_in_usd").alias("min_salary"),
         F.max("salary_in_usd").alias("max_salary"))
     numbered = number_rows(per_title, [F.col("avg_salary").desc_nulls_last(), F.col("job_title").asc_nulls_last()])
-    return numbered.select("row_id", "job_title", "avg_salary", "min_salary", "max_salary")
+    return numbered.select(F.col("row_id").cast("int"), "job_title", "avg_salary", "min_salary", "max_salary")
 
 
 SALARY_RANKING_SQL = """
