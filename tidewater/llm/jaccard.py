@@ -89,7 +89,7 @@ def tally(rows: DataFrame, bits: int, numbers) -> np.ndarray:
     """Count numbers in bins, over all rows, by their top ``bits`` bits.
 
     ``numbers`` maps a record batch to an array of unsigned 64-bit numbers. Each task sends one
-    array of fixed size, and the arrays are summed in two steps, so no task reads many.
+    array of fixed size, and the arrays are summed in two steps, so no task reads them all.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << bits, np.int64)
@@ -102,10 +102,12 @@ def tally(rows: DataFrame, bits: int, numbers) -> np.ndarray:
         for batch in batches:
             for row in batch.column(0):
                 total += np.frombuffer(row.as_buffer(), np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["bins"])
+        if total.any():
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["bins"])
 
     sums = rows.mapInArrow(count, "bins binary").repartition(32).mapInArrow(add, "bins binary")
-    return np.sum([np.frombuffer(row.bins, np.int64) for row in sums.collect()], axis=0, dtype=np.int64)
+    whole = sums.repartition(1).mapInArrow(add, "bins binary").first()
+    return np.frombuffer(whole.bins, np.int64) if whole else np.zeros(1 << bits, np.int64)
 
 
 def rarity(docs: DataFrame, text_col: str) -> np.ndarray:
@@ -154,7 +156,7 @@ def full_sets(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
 
     Bins over the wanted marks keep most other sets from being sent anywhere.
     """
-    bits = 20
+    bits = 19
     number = lambda marks: mixed(marks.to_numpy(zero_copy_only=False).view(np.uint64))
     bins = docs.sparkSession.sparkContext.broadcast(
         np.packbits(tally(wanted.select(F.col("mark").cast("string")), bits, lambda b: number(pc.cast(b.column(0), pa.int64()))) > 0))
