@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.batches import sliced
-from tidewater.llm.components import components, stored
+from tidewater.llm.components import components, release, stored
 from tidewater.session import read_table
 
 WORDS = 5
@@ -193,7 +193,9 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int,
     near = stored(pairs.join(left, "a").join(right, "b").where(
         (F.least("size_a", "size_b") >= need) & (before + after >= need) & (bound >= need))
                   .select("a", "b", need.alias("need")), "candidates")
-    sets = stored(full_sets(docs, near.select(F.explode(F.array("a", "b")).alias("mark")).distinct(), text_col), "sets")
+    if near.isEmpty():
+        return near.select("a", "b")
+    sets = full_sets(docs, near.select(F.explode(F.array("a", "b")).alias("mark")).distinct(), text_col)
     both = near.join(sets.select(F.col("mark").alias("a"), F.col("items").alias("items_a")), "a").join(
         sets.select(F.col("mark").alias("b"), F.col("items").alias("items_b")), "b")
     return both.where(F.size(F.array_intersect("items_a", "items_b")) >= F.col("need")).select("a", "b")
@@ -222,9 +224,11 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_i
     entries = texts.where("prefix IS NOT NULL").select("mark", F.posexplode("prefix").alias("at", "shingle"))
     hub = F.min(F.struct("mark", "at")).over(Window.partitionBy("shingle"))
     stars = stored(entries.withColumn("hub", hub).where("mark <> hub.mark"), "stars")
+    release(docs.sparkSession)
     first = stars.groupBy(F.col("hub.mark").alias("a"), F.col("mark").alias("b")).agg(
         F.min(F.struct(F.col("hub.at").alias("a"), F.col("at").alias("b"))).alias("at"))
     links = stored(verified(first, nodes, docs, percent, text_col), "links")
+    release(docs.sparkSession)
     roots = stored(components(links), "roots")
 
     root = F.coalesce("root", "mark")
