@@ -23,8 +23,8 @@ WORDS = 5
 PERCENT = 75
 #: Shingles are counted in 2 to this power bins, whose sums order them by rarity.
 RARITY_BITS = 18
-#: Parts of a set whose sizes bound the overlap of two sets.
-PARTS = 64
+#: Bits of a set's bitmap. Bits that only one of two sets has bound their overlap.
+BITS = 4096
 #: Bytes of text whose shingles are computed at a time.
 STEP = 2 << 20
 
@@ -85,6 +85,13 @@ def set_mark(values: np.ndarray) -> int:
     return int(mixed(mixed(values + FACTORS[0]).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(values))).view(np.int64)[0])
 
 
+def bitmap(values: np.ndarray) -> np.ndarray:
+    """A set as ``BITS`` bits, one for each residue that occurs, in 64-bit numbers."""
+    bits = np.zeros(BITS, bool)
+    bits[values % np.uint64(BITS)] = True
+    return np.packbits(bits).view(np.int64)
+
+
 def tally(rows: DataFrame, bits: int, numbers) -> np.ndarray:
     """Count numbers in bins, over all rows, by their top ``bits`` bits.
 
@@ -122,9 +129,9 @@ def prefix_length(size: int, percent: int) -> int:
 
 
 def summaries(docs: DataFrame, counts: np.ndarray, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """For each text its id, set size, mark, part sizes and rare-first prefix.
+    """For each text its id, set size, mark, bitmap and rare-first prefix.
 
-    The parts and the prefix are left out where the same task has met an equal set before.
+    The bitmap and the prefix are left out where the same task has met an equal set before.
     """
     narrow = docs.select(docs[text_col].alias("text"), docs[id_col].alias("id"))
     bins = docs.sparkSession.sparkContext.broadcast(counts)
@@ -141,14 +148,14 @@ def summaries(docs: DataFrame, counts: np.ndarray, percent: int, id_col: str, te
                 met.add(mark)
                 order = np.lexsort((values, bins.value[values >> np.uint64(64 - RARITY_BITS)]))
                 prefix = values[order[:prefix_length(len(values), percent)]].view(np.int64)
-                rows.append((len(values), mark, np.bincount(values % np.uint64(PARTS), minlength=PARTS), prefix))
+                rows.append((len(values), mark, bitmap(values), prefix))
             columns = list(zip(*rows))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64()))))],
-                ["id", "size", "mark", "parts", "prefix"])
+                [batch.column(1), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))))],
+                ["id", "size", "mark", "bits", "prefix"])
 
     kind = narrow.schema["id"].dataType.simpleString()
-    return narrow.mapInArrow(run, f"id {kind}, size bigint, mark bigint, parts array<int>, prefix array<bigint>")
+    return narrow.mapInArrow(run, f"id {kind}, size bigint, mark bigint, bits array<bigint>, prefix array<bigint>")
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
@@ -182,16 +189,18 @@ def least_overlap(a: Column, b: Column, percent: int) -> Column:
 def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int, text_col: str) -> DataFrame:
     """The pairs (``a``, ``b``) of marks whose sets are similar enough.
 
-    ``at`` holds the places of a shared shingle in both. Sizes, these places and part sizes
+    ``at`` holds the places of a shared shingle in both. Sizes, these places and the bitmaps
     bound the overlap and reject most other pairs before any whole set is sent.
     """
-    left, right = (nodes.select(F.col("mark").alias(x), F.col("size").alias(f"size_{x}"), F.col("parts").alias(f"parts_{x}")) for x in "ab")
+    left, right = (nodes.select(F.col("mark").alias(x), F.col("size").alias(f"size_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
     need = least_overlap(F.col("size_a"), F.col("size_b"), percent)
-    bound = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    alone = lambda x, y: F.aggregate(F.zip_with(f"bits_{x}", f"bits_{y}", lambda i, j: F.bit_count(i.bitwiseAND(F.bitwise_not(j)))),
+                                     F.lit(0), lambda total, n: total + n)
+    shared = F.least(F.col("size_a") - alone("a", "b"), F.col("size_b") - alone("b", "a"))
     before = F.least("at.a", "at.b")
     after = F.least(F.col("size_a") - F.col("at.a"), F.col("size_b") - F.col("at.b"))
     near = stored(pairs.join(left, "a").join(right, "b").where(
-        (F.least("size_a", "size_b") >= need) & (before + after >= need) & (bound >= need))
+        (F.least("size_a", "size_b") >= need) & (before + after >= need) & (shared >= need))
                   .select("a", "b", need.alias("need")), "candidates")
     if near.isEmpty():
         return near.select("a", "b")
@@ -218,8 +227,8 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_i
     result.
     """
     texts = stored(summaries(docs, rarity(docs, text_col), percent, id_col, text_col), "summaries")
-    nodes = stored(texts.where("parts IS NOT NULL").groupBy("mark").agg(
-        F.first("size").alias("size"), F.first("parts").alias("parts")), "nodes")
+    nodes = stored(texts.where("bits IS NOT NULL").groupBy("mark").agg(
+        F.first("size").alias("size"), F.first("bits").alias("bits")), "nodes")
 
     entries = texts.where("prefix IS NOT NULL").select("mark", F.posexplode("prefix").alias("at", "shingle"))
     hub = F.min(F.struct("mark", "at")).over(Window.partitionBy("shingle"))
