@@ -22,7 +22,7 @@ WORDS = 5
 #: Least Jaccard index of a link, in percent.
 PERCENT = 75
 #: Shingles are counted in 2 to this power bins, whose sums order them by rarity.
-RARITY_BITS = 18
+RARITY_BITS = 22
 #: Bits of a set's bitmap. Bits that only one of two sets has bound their overlap.
 BITS = 4096
 #: Bytes of text whose shingles are computed at a time.
@@ -96,25 +96,29 @@ def tally(rows: DataFrame, bits: int, numbers) -> np.ndarray:
     """Count numbers in bins, over all rows, by their top ``bits`` bits.
 
     ``numbers`` maps a record batch to an array of unsigned 64-bit numbers. Each task sends one
-    array of fixed size, and the arrays are summed in two steps, so no task reads them all.
+    array of fixed size, where a bin holds 255 at most, and the arrays are summed in two steps,
+    so no task reads them all.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << bits, np.int64)
+        total = np.zeros(1 << bits, np.uint32)
         for batch in sliced(batches, 0, STEP):
-            total += np.bincount(numbers(batch) >> np.uint64(64 - bits), minlength=1 << bits)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["bins"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << bits, np.int64)
-        for batch in batches:
-            for row in batch.column(0):
-                total += np.frombuffer(row.as_buffer(), np.int64)
+            np.add.at(total, numbers(batch) >> np.uint64(64 - bits), np.uint32(1))
         if total.any():
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["bins"])
+            yield pa.RecordBatch.from_arrays([pa.array([np.minimum(total, 255).astype(np.uint8).tobytes()], pa.binary())], ["bins"])
 
-    sums = rows.mapInArrow(count, "bins binary").repartition(32).mapInArrow(add, "bins binary")
-    whole = sums.repartition(1).mapInArrow(add, "bins binary").first()
-    return np.frombuffer(whole.bins, np.int64) if whole else np.zeros(1 << bits, np.int64)
+    def add(kind: type):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(1 << bits, np.uint32)
+            for row in (row for batch in batches for row in batch.column(0)):
+                total += np.frombuffer(row.as_buffer(), kind)
+            if total.any():
+                yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["bins"])
+
+        return run
+
+    sums = rows.mapInArrow(count, "bins binary").repartition(8).mapInArrow(add(np.uint8), "bins binary")
+    whole = sums.repartition(1).mapInArrow(add(np.uint32), "bins binary").first()
+    return np.frombuffer(whole.bins, np.uint32) if whole else np.zeros(1 << bits, np.uint32)
 
 
 def rarity(docs: DataFrame, text_col: str) -> np.ndarray:
@@ -186,21 +190,26 @@ def least_overlap(a: Column, b: Column, percent: int) -> Column:
     return F.ceil((a + b) * percent / F.lit(100 + percent) - 1e-9)
 
 
+def possible(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets (``size``, ``at``) that share the shingle at these places can be similar.
+
+    They share at most what both have before it and what both have from it on.
+    """
+    most = F.least(a["at"], b["at"]) + F.least(a["size"] - a["at"], b["size"] - b["at"])
+    return F.least(F.least(a["size"], b["size"]), most) >= least_overlap(a["size"], b["size"], percent)
+
+
 def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int, text_col: str) -> DataFrame:
     """The pairs (``a``, ``b``) of marks whose sets are similar enough.
 
-    ``at`` holds the places of a shared shingle in both. Sizes, these places and the bitmaps
-    bound the overlap and reject most other pairs before any whole set is sent.
+    The bitmaps bound the overlap and reject most other pairs before any whole set is sent.
     """
     left, right = (nodes.select(F.col("mark").alias(x), F.col("size").alias(f"size_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
     need = least_overlap(F.col("size_a"), F.col("size_b"), percent)
     alone = lambda x, y: F.aggregate(F.zip_with(f"bits_{x}", f"bits_{y}", lambda i, j: F.bit_count(i.bitwiseAND(F.bitwise_not(j)))),
                                      F.lit(0), lambda total, n: total + n)
     shared = F.least(F.col("size_a") - alone("a", "b"), F.col("size_b") - alone("b", "a"))
-    before = F.least("at.a", "at.b")
-    after = F.least(F.col("size_a") - F.col("at.a"), F.col("size_b") - F.col("at.b"))
-    near = stored(pairs.join(left, "a").join(right, "b").where(
-        (F.least("size_a", "size_b") >= need) & (before + after >= need) & (shared >= need))
+    near = stored(pairs.join(left, "a").join(right, "b").where(shared >= need)
                   .select("a", "b", need.alias("need")), "candidates")
     if near.isEmpty():
         return near.select("a", "b")
@@ -218,7 +227,8 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_i
     it. Sets are compared by 64-bit hashes of their shingles.
 
     Equal sets count as one. Of the sets that share a prefix shingle, each is first compared
-    with one of them. Where that leaves a shingle's sets in several components, every pair
+    with the one in which it stands first: that with the fewest rare shingles, and so the
+    closest to a common original. Where that leaves a shingle's sets in several components, every pair
     across components is compared too. So a group of near copies costs as many comparisons
     as it has texts, and no link between components is missed.
 
@@ -230,26 +240,27 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_i
     nodes = stored(texts.where("bits IS NOT NULL").groupBy("mark").agg(
         F.first("size").alias("size"), F.first("bits").alias("bits")), "nodes")
 
-    entries = texts.where("prefix IS NOT NULL").select("mark", F.posexplode("prefix").alias("at", "shingle"))
-    hub = F.min(F.struct("mark", "at")).over(Window.partitionBy("shingle"))
-    stars = stored(entries.withColumn("hub", hub).where("mark <> hub.mark"), "stars")
+    entries = texts.where("prefix IS NOT NULL").select("mark", "size", F.posexplode("prefix").alias("at", "shingle"))
+    own = F.struct("at", "mark", "size")
+    hub = F.min(own).over(Window.partitionBy("shingle"))
+    stars = stored(entries.select("shingle", own.alias("own"), hub.alias("hub")).where("own.mark <> hub.mark"), "stars")
+    first = stars.where(possible(F.col("own"), F.col("hub"), percent)).select(
+        F.least("own.mark", "hub.mark").alias("a"), F.greatest("own.mark", "hub.mark").alias("b")).distinct()
     release(docs.sparkSession)
-    first = stars.groupBy(F.col("hub.mark").alias("a"), F.col("mark").alias("b")).agg(
-        F.min(F.struct(F.col("hub.at").alias("a"), F.col("at").alias("b"))).alias("at"))
     links = stored(verified(first, nodes, docs, percent, text_col), "links")
     release(docs.sparkSession)
     roots = stored(components(links), "roots")
 
     root = F.coalesce("root", "mark")
-    members = stars.join(roots.withColumnRenamed("node", "mark"), "mark", "left").select("shingle", "mark", "at", root.alias("root"))
-    mixed_up = members.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle")
-    open_members = stored(members.join(mixed_up, "shingle", "left_semi").distinct(), "open-members")
+    members = stars.select("shingle", "own", F.col("own.mark").alias("mark")).join(
+        roots.withColumnRenamed("node", "mark"), "mark", "left").select("shingle", "own", root.alias("root"))
+    several = members.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle")
+    open_members = stored(members.join(several, "shingle", "left_semi").distinct(), "open-members")
     x, y = open_members.alias("x"), open_members.alias("y")
-    second = x.join(y, "shingle").where("x.mark < y.mark AND x.root <> y.root").select(
-        F.col("x.mark").alias("a"), F.col("y.mark").alias("b"), F.struct(F.col("x.at").alias("a"), F.col("y.at").alias("b")).alias("at"))
-    second = second.groupBy("a", "b").agg(F.min("at").alias("at"))
-    tested = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = verified(second.join(tested, ["a", "b"], "left_anti"), nodes, docs, percent, text_col)
+    second = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.own.mark") < F.col("y.own.mark"))
+                    & (F.col("x.root") != F.col("y.root")) & possible(F.col("x.own"), F.col("y.own"), percent))
+    second = second.select(F.col("x.own.mark").alias("a"), F.col("y.own.mark").alias("b")).distinct()
+    more = verified(second.join(first, ["a", "b"], "left_anti"), nodes, docs, percent, text_col)
     roots = stored(components(links.unionByName(more)), "roots")
 
     known = texts.where("mark IS NOT NULL").groupBy("mark").agg(F.min("id").alias("id"))
