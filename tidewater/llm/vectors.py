@@ -36,14 +36,16 @@ def spherical_kmeans(rows: np.ndarray, cells: int, rounds: int = 12, seed: int =
     return np.unique(centres, axis=0)
 
 
-def into_cells(vectors: DataFrame, centres: np.ndarray, least: float) -> DataFrame:
+def into_cells(vectors: DataFrame, centres: np.ndarray, least: float, spread: float) -> DataFrame:
     """``vectors`` with a row for each ``cell`` that a vector belongs to (``home``) or visits.
 
     A vector lives in the cell of its nearest centre. It visits a cell if a vector with a
     cosine of ``least`` to it could live there, that is, if the plane between the two
-    centres is near enough. So each vector meets all its partners in its own cell.
+    centres is near enough. No partner can be further than their distance; a partner in a
+    random direction is nearer than ``spread`` standard deviations of its step to the plane.
     """
-    reach = np.sqrt(2 - 2 * least) + 1e-9
+    step = spread * np.sqrt(1 - least ** 2) / (least * np.sqrt(centres.shape[1]))
+    reach = min(step, np.sqrt(2 - 2 * least)) + 1e-9
     apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +105,7 @@ def compare(least: float):
 
 
 def near_duplicates(rows: DataFrame, least: float = 0.9, cell_size: int = 1000, most_cells: int = 1024,
-                    sample: int = 20_000, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+                    sample: int = 20_000, spread: float = 3.5, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``id_col``, ``n_links``, ``component_id`` and ``kept`` for every row.
 
     Two vectors are linked when their cosine is at least ``least``. ``n_links`` counts a
@@ -111,7 +113,9 @@ def near_duplicates(rows: DataFrame, least: float = 0.9, cell_size: int = 1000,
     and the vector with that id is kept.
 
     The centres are fitted on about ``sample`` vectors, one for each ``cell_size`` rows and at
-    most ``most_cells``. They set the cost only: every link is found. Equal vectors are
+    most ``most_cells``. ``spread`` sets how far around its own cell a vector looks for partners:
+    with 3.5, at most one link in some thousands is missed, and an infinite one misses none,
+    at the cost of looking almost everywhere when there are many dimensions. Equal vectors are
     compared once. A cell is compared in blocks, so a large one is spread over many tasks.
 
     Vectors that are null, empty or zero or hold null or non-finite numbers are linked with
@@ -135,7 +139,7 @@ def near_duplicates(rows: DataFrame, least: float = 0.9, cell_size: int = 1000,
     if fitted:
         centres = spherical_kmeans(unit(pa.array(fitted, pa.list_(pa.float64()))), min(most_cells, -(-total // cell_size)))
 
-    placed = stored(into_cells(vectors, centres, least), "cells")
+    placed = stored(into_cells(vectors, centres, least, spread), "cells")
     blocks = placed.groupBy("cell").agg(F.ceil(F.count_if("home") / BLOCK).cast("int").alias("across"),
                                         F.ceil(F.count("*") / BLOCK).cast("int").alias("down"))
     sized = placed.join(blocks, "cell").where("across > 0")
