@@ -39,7 +39,9 @@ END = "</w>"
 #: Longest word, in UTF-8 bytes, that the automaton may hold.
 LONGEST = 48
 #: Words whose encoding a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
+#: Unseen words merged together.
+TOGETHER = 10_000
 #: A word enters the count of frequent words if it is this share of a task's words.
 COMMON = 1 / 200_000
 
@@ -88,7 +90,10 @@ class Vocabulary:
     def merge_all(self, words: list[str]) -> Iterator[list[int]]:
         """``merge`` for many words at once: each round joins the best pair of every word."""
         short = [k for k, w in enumerate(words) if w[0] != "\0" and len(w.encode()) <= LONGEST]
-        merged = dict(zip(short, self._merge_short([words[k].encode() for k in short])))
+        merged: dict[int, list[int]] = {}
+        for at in range(0, len(short), TOGETHER):
+            part = short[at:at + TOGETHER]
+            merged.update(zip(part, self._merge_short([words[k].encode() for k in part])))
         for k, word in enumerate(words):
             yield merged[k] if k in merged else self.merge(word)
 

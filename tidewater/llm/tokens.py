@@ -20,7 +20,7 @@ SPACE = "\t-\r \x85\xa0  -     　"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Bytes handed to the tokenizer in one call, and pieces whose lengths a worker remembers.
 CALL_BYTES = 1 << 20
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 def balanced(pieces: list[str], limit: int = CALL_BYTES) -> Iterator[list[str]]:
