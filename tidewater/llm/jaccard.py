@@ -122,9 +122,10 @@ def tally(rows: DataFrame, bits: int, numbers) -> np.ndarray:
 
 
 def rarity(docs: DataFrame, text_col: str) -> np.ndarray:
-    """How often the shingles of each bin occur in all texts."""
-    return tally(docs.select(docs[text_col]), RARITY_BITS,
-                 lambda batch: np.concatenate([*shingle_sets(batch.column(0)), np.empty(0, np.uint64)]))
+    """How often the shingles of each bin occur in all texts, in eighths of a doubling."""
+    counts = tally(docs.select(docs[text_col]), RARITY_BITS,
+                   lambda batch: np.concatenate([*shingle_sets(batch.column(0)), np.empty(0, np.uint64)]))
+    return (8 * np.log2(counts.clip(1))).astype(np.uint8)
 
 
 def prefix_length(size: int, percent: int) -> int:
@@ -253,9 +254,12 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_i
 
     root = F.coalesce("root", "mark")
     members = stars.select("shingle", "own", F.col("own.mark").alias("mark")).join(
-        roots.withColumnRenamed("node", "mark"), "mark", "left").select("shingle", "own", root.alias("root"))
-    several = members.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle")
-    open_members = stored(members.join(several, "shingle", "left_semi").distinct(), "open-members")
+        roots.withColumnRenamed("node", "mark"), "mark", "left").select("shingle", "own", root.alias("root")).distinct()
+    several = members.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                             F.bit_xor("own.mark").alias("group"), F.count("*").alias("n")).where("low <> high")
+    # A shared passage has many shingles with the same texts; one of them brings these together.
+    several = several.groupBy("group", "n").agg(F.min("shingle").alias("shingle"))
+    open_members = stored(members.join(several, "shingle", "left_semi"), "open-members")
     x, y = open_members.alias("x"), open_members.alias("y")
     second = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.own.mark") < F.col("y.own.mark"))
                     & (F.col("x.root") != F.col("y.root")) & possible(F.col("x.own"), F.col("y.own"), percent))
