@@ -164,8 +164,8 @@ def test_airport_reports_on_hub(spark):
     raw = spark.createDataFrame(rows, airline.RAW_TEXT_SCHEMA)
     act = {r["airport_name"]: (r["flights"], r["passengers"], r["delayed"]) for r in airline.airport_activity(raw).collect()}
     assert act == {"Hub": (300, 40, 100), "Small": (1, 1, 0), None: (1, 1, 0)}
-    for broadcast_rows in (10, 0):
-        loads = airline.flights_with_airport_load(raw, buckets=4, broadcast_rows=broadcast_rows).collect()
+    for buckets in (4, 1):
+        loads = airline.flights_with_airport_load(raw, buckets=buckets).collect()
         assert sorted((r["airport_name"] or "", r["airport_flights"] or 0) for r in loads)[:2] == [("", 0), ("Hub", 300)]
         assert sum(r["airport_flights"] for r in loads if r["airport_name"] == "Hub") == 300 * 300
 

@@ -21,7 +21,7 @@ def strict_int(col: Column | str) -> tuple[Column, Column]:
     """
     c = _c(col)
     trimmed = F.trim(c)
-    parsed = F.when(trimmed.rlike(r"^-?[0-9]+$"), trimmed.try_cast("int"))
+    parsed = F.when(trimmed.rlike(r"^-?[0-9]+\z"), trimmed.try_cast("int"))
     missing = c.isNull() | (c == "")
     ok = missing | parsed.isNotNull()
     return F.when(~missing, parsed).cast("int"), ok
@@ -36,9 +36,8 @@ def div_round_half_away(numerator: Column | str, denominator: Column | str) -> C
     """Exact ``round(numerator / denominator)`` with halves away from zero, for integer
     columns and a positive denominator; no floating point is involved."""
     n, d = _c(numerator).cast("long"), _c(denominator).cast("long")
-    pos = F.floor((F.lit(2) * n + d) / (F.lit(2) * d))
-    neg = -F.floor((F.lit(-2) * n + d) / (F.lit(2) * d))
-    return F.when(n >= 0, pos).otherwise(neg).cast("long")
+    whole = F.call_function("div", F.lit(2) * F.abs(n) + d, F.lit(2) * d)
+    return F.when(n >= 0, whole).otherwise(-whole).cast("long")
 
 
 def negate_between(col: Column | str, lo: float, hi: float) -> Column:

@@ -40,4 +40,4 @@ def replace_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
 def audit_row(spark: SparkSession, task: str, table: DataFrame, at: dt.datetime) -> DataFrame:
     """One audit record: ``task``, the total row count of ``table`` and the run time."""
     return table.agg(F.count(F.lit(1)).cast("int").alias("affected_rows")).select(
-        F.lit(task).alias("task"), "affected_rows", F.lit(at).cast("timestamp_ntz").alias("timestamp"))
+        F.lit(task).alias("task"), "affected_rows", F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz").alias("timestamp"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import leading_int
+from tidewater.session import shared_dir
 
 
 def _cols(cols: str | Sequence[str]) -> list[str]:
@@ -97,18 +98,14 @@ def largest_flag(df: DataFrame, label: str, count: str, flag: str = "is_top") ->
             .drop("__best"))
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_id",
-                max_single: int = 1_000_000) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_id") -> DataFrame:
     """Number rows 1..n in ``order`` (ties in arbitrary order).
 
-    A table checked to hold at most ``max_single`` rows is numbered with one global
-    window. A larger table is sorted across partitions and stored once with
-    ``checkpoint`` (so every pass sees the same partitions); each row's number is the
-    row count of the partitions before its own (one small table, one row per
+    The table is sorted across partitions and stored once with ``checkpoint`` (so every
+    pass sees the same partitions); each row's number is the row count of the partitions before its own (one small table, one row per
     partition, broadcast) plus its position inside its partition.
     """
-    if df.limit(max_single + 1).count() <= max_single:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    shared_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     tagged = ordered.withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
     sizes = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))

@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# a dense grid is only built when the column-key side has at most this many values
-MAX_GRID_COLUMNS = 100_000
-
 
 def pivot_counts(df: DataFrame, row: str, col: str, values: Sequence[str] | None = None) -> DataFrame:
     """Row count per ``(row, col)`` pair as one column per ``col`` value; absent cells
@@ -25,16 +22,13 @@ def densify_counts(df: DataFrame, row: str, col: str, name: str = "n") -> DataFr
     ``col`` value (NULL included), absent pairs 0. A NULL ``col`` equals nothing and
     always counts 0; a NULL ``row`` is an ordinary group.
 
-    The column-key side (e.g. months) is checked to be small before it is broadcast to
-    every row key; beyond ``MAX_GRID_COLUMNS`` the grid is planned as a shuffled
-    product instead.
+    The grid of all pairs is the result itself, so its size is what the caller asks for.
     """
     counts = (df.where(F.col(col).isNotNull()).groupBy(row, col)
               .agg(F.count(F.lit(1)).alias(name)))
     rows = df.select(row).distinct()
     cols = df.select(col).distinct()
-    n_cols = cols.limit(MAX_GRID_COLUMNS + 1).count()
-    grid = rows.crossJoin(F.broadcast(cols) if n_cols <= MAX_GRID_COLUMNS else cols)
+    grid = rows.crossJoin(cols)
     c = counts.select(F.col(row).alias("__r"), F.col(col).alias("__c"), F.col(name))
     dense = grid.join(c, grid[row].eqNullSafe(c["__r"]) & (grid[col] == c["__c"]), "left")
     return dense.select(row, col, F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name))

@@ -54,10 +54,3 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str
     salted_big = big.withColumn("__salt", row_salt(big, buckets))
     copies = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return salted_big.join(copies, keys + ["__salt"], how).drop("__salt")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """``(broadcast(df), True)`` when ``df`` has at most ``max_rows`` rows, else
-    ``(df, False)``. Costs one counting job on ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return (F.broadcast(df), True) if n <= max_rows else (df, False)

@@ -124,12 +124,13 @@ def load_from_json(spark: SparkSession, rooms_path: str, students_path: str, war
     ``sex`` is renamed ``gender`` and ``room`` ``room_id``. Every rule is checked before
     anything is written: unique non-null ids, non-null names of at most 255 characters,
     non-null birthday and gender (at most 10 characters), and ``room_id`` NULL or an
-    existing room. Any violation fails the load with the list of violations; otherwise
+    existing room. A value of the wrong type or any violation fails the load, with the number
+    of violations of each rule and one of them; otherwise
     rooms are written before students. Returns the stored students.
     """
-    rooms = files.read_json_array(spark, rooms_path, ROOMS_JSON_SCHEMA)
+    rooms = files.read_json_array(spark, rooms_path, ROOMS_JSON_SCHEMA, strict=True)
     students = files.read_json_array(spark, students_path, STUDENTS_JSON_SCHEMA,
-                                     {"sex": "gender", "room": "room_id"})
+                                     {"sex": "gender", "room": "room_id"}, strict=True)
     rules = [
         (rooms, quality.Rules("rooms", "id", primary_key="id", not_null=["name"], max_length={"name": 255})),
         (students, quality.Rules("students", "id", primary_key="id", not_null=["name", "birthday", "gender"],
@@ -140,10 +141,11 @@ def load_from_json(spark: SparkSession, rooms_path: str, students_path: str, war
     for df, r in rules:
         v = quality.violations(df, r)
         found = v if found is None else found.unionByName(v)
-    sample = found.limit(20).collect()
-    if sample:
-        listed = "; ".join(f"{r.table_name}.{r.column_name} {r.rule} (row {r.row_key}, value {r.bad_value})"
-                           for r in sample)
+    broken = found.groupBy("table_name", "column_name", "rule").agg(
+        F.count("*").alias("n"), F.min(F.struct("row_key", "bad_value")).alias("first")).collect()
+    if broken:
+        listed = "; ".join(f"{r.table_name}.{r.column_name} {r.rule}: {r.n} (row {r['first'].row_key}, "
+                           f"value {r['first'].bad_value})" for r in broken)
         raise ValueError(f"rooms/students load rejected, nothing written: {listed}")
     rooms_path_out, students_path_out = f"{warehouse}/rooms", f"{warehouse}/students"
     tables.ensure_table(spark, rooms_path_out, ROOMS_JSON_SCHEMA)

@@ -32,13 +32,15 @@ JSON_OPTIONS = {
 
 
 def read_json_array(spark: SparkSession, path: str, schema: StructType | str,
-                    rename: dict[str, str] | None = None) -> DataFrame:
+                    rename: dict[str, str] | None = None, strict: bool = False) -> DataFrame:
     """Files holding one top-level JSON array of flat objects, one row per element.
 
     An array file cannot be split, so each file is read by one task; a folder of many
     files is read in parallel. Fields are picked by the declared schema, then renamed.
+    A value of another type is NULL, or with ``strict`` an error that names the record.
     """
-    df = spark.read.schema(schema).option("multiLine", "true").json(path)
+    mode = "FAILFAST" if strict else "PERMISSIVE"
+    df = spark.read.schema(schema).option("multiLine", "true").option("mode", mode).json(path)
     return df.withColumnsRenamed(rename) if rename else df
 
 
