@@ -93,7 +93,7 @@ def bitmap(values: np.ndarray) -> np.ndarray:
 
 
 def tally(rows: DataFrame, bits: int, numbers) -> np.ndarray:
-    """Count numbers in bins, over all rows, by their top ``bits`` bits.
+    """Count numbers in bins, over all rows, by their top ``bits`` bits; in eighths of a doubling.
 
     ``numbers`` maps a record batch to an array of unsigned 64-bit numbers. Each task sends one
     array of fixed size, where a bin holds 255 at most, and the arrays are summed in two steps,
@@ -106,26 +106,27 @@ def tally(rows: DataFrame, bits: int, numbers) -> np.ndarray:
         if total.any():
             yield pa.RecordBatch.from_arrays([pa.array([np.minimum(total, 255).astype(np.uint8).tobytes()], pa.binary())], ["bins"])
 
-    def add(kind: type):
+    def add(kind: type, last: bool = False):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(1 << bits, np.uint32)
             for row in (row for batch in batches for row in batch.column(0)):
                 total += np.frombuffer(row.as_buffer(), kind)
+            if last:
+                total = np.minimum(8 * np.log2(total + 1, dtype=np.float32), 255).astype(np.uint8)
             if total.any():
                 yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["bins"])
 
         return run
 
     sums = rows.mapInArrow(count, "bins binary").repartition(8).mapInArrow(add(np.uint8), "bins binary")
-    whole = sums.repartition(1).mapInArrow(add(np.uint32), "bins binary").first()
-    return np.frombuffer(whole.bins, np.uint32) if whole else np.zeros(1 << bits, np.uint32)
+    whole = sums.repartition(1).mapInArrow(add(np.uint32, last=True), "bins binary").first()
+    return np.frombuffer(whole.bins, np.uint8) if whole else np.zeros(1 << bits, np.uint8)
 
 
 def rarity(docs: DataFrame, text_col: str) -> np.ndarray:
-    """How often the shingles of each bin occur in all texts, in eighths of a doubling."""
-    counts = tally(docs.select(docs[text_col]), RARITY_BITS,
-                   lambda batch: np.concatenate([*shingle_sets(batch.column(0)), np.empty(0, np.uint64)]))
-    return (8 * np.log2(counts.clip(1))).astype(np.uint8)
+    """How often the shingles of each bin occur in all texts."""
+    return tally(docs.select(docs[text_col]), RARITY_BITS,
+                 lambda batch: np.concatenate([*shingle_sets(batch.column(0)), np.empty(0, np.uint64)]))
 
 
 def prefix_length(size: int, percent: int) -> int:
