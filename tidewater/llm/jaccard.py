@@ -201,6 +201,15 @@ def possible(a: Column, b: Column, percent: int) -> Column:
     return F.least(F.least(a["size"], b["size"]), most) >= least_overlap(a["size"], b["size"], percent)
 
 
+def possible_from_here(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets (``size``, ``at``) can be similar if this shingle is the first they share.
+
+    Every similar pair has such a first shingle, so a search that meets each pair at all its
+    shared prefix shingles misses none by this.
+    """
+    return F.least(a["size"] - a["at"], b["size"] - b["at"]) >= least_overlap(a["size"], b["size"], percent)
+
+
 def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int, text_col: str) -> DataFrame:
     """The pairs (``a``, ``b``) of marks whose sets are similar enough.
 
@@ -257,13 +266,14 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_i
     members = stars.select("shingle", "own", F.col("own.mark").alias("mark")).join(
         roots.withColumnRenamed("node", "mark"), "mark", "left").select("shingle", "own", root.alias("root")).distinct()
     several = members.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                             F.bit_xor("own.mark").alias("group"), F.count("*").alias("n")).where("low <> high")
-    # A shared passage has many shingles with the same texts; one of them brings these together.
-    several = several.groupBy("group", "n").agg(F.min("shingle").alias("shingle"))
+                                             F.bit_xor("own.mark").alias("group"), F.count("*").alias("n"),
+                                             F.sum("own.at").alias("place")).where("low <> high")
+    # A shared passage has many shingles with the same texts; the first of them brings these together.
+    several = several.groupBy("group", "n").agg(F.min_by("shingle", "place").alias("shingle"))
     open_members = stored(members.join(several, "shingle", "left_semi"), "open-members")
     x, y = open_members.alias("x"), open_members.alias("y")
     second = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.own.mark") < F.col("y.own.mark"))
-                    & (F.col("x.root") != F.col("y.root")) & possible(F.col("x.own"), F.col("y.own"), percent))
+                    & (F.col("x.root") != F.col("y.root")) & possible_from_here(F.col("x.own"), F.col("y.own"), percent))
     second = second.select(F.col("x.own.mark").alias("a"), F.col("y.own.mark").alias("b")).distinct()
     more = verified(second.join(first, ["a", "b"], "left_anti"), nodes, docs, percent, text_col)
     roots = stored(components(links.unionByName(more)), "roots")
