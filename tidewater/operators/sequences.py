@@ -2,10 +2,10 @@
 marker, per-series maxima and first appearances.
 
 A series is the rows of one ``by`` key in ``order``. A window over a whole series would
-put a series holding a third of all rows into one task, so the series is cut into
-chunks of the leading order key (``chunk_size`` consecutive values of it). Each chunk is
-windowed on its own, and a small per-chunk summary - windowed per series - carries the
-last element and the run count across chunk boundaries.
+put a series holding a third of all rows into one task, so such a series is cut into
+chunks of the leading order key. Each chunk is windowed on its own, and a small summary
+of the chunks - windowed per series - carries the last element and the run count across
+chunk boundaries. Series that are not cut need no summary and are shuffled once.
 """
 
 from __future__ import annotations
@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.relational import join_null_safe
 
+#: Chunk of the rows whose leading order key is NULL; they come last.
+LAST_CHUNK = 2 ** 63 - 1
+
 
 def chunk_hot_series(df: DataFrame, by: str, column: str) -> DataFrame:
-    """Add ``__chunk``: 0 for ordinary series; for a series holding more than ``n / P``
+    """Add ``__chunk``: NULL for ordinary series; for a series holding more than ``n / P``
     rows (``P`` = shuffle partitions) the range of ``column`` is cut so that each
     chunk holds about ``n / P`` rows.
 
@@ -35,8 +38,11 @@ def chunk_hot_series(df: DataFrame, by: str, column: str) -> DataFrame:
            .select(by, F.greatest(F.lit(1), F.ceil((F.col("__hi") - F.col("__lo") + 1)
                                                    / F.ceil(F.col("__c") / F.lit(limit)))).alias("__w")))
     joined = join_null_safe(df, F.broadcast(hot), [by], "left")
-    return joined.withColumn("__chunk", F.coalesce(F.floor(F.col(column) / F.col("__w")), F.lit(0)).cast("long")
-                             ).drop("__w")
+    return joined.withColumn("__chunk", F.when(F.col("__w").isNotNull(), chunk_of(column, F.col("__w")))).drop("__w")
+
+
+def chunk_of(column: str, width: Column) -> Column:
+    return F.coalesce(F.floor(F.col(column) / width).cast("long"), F.lit(LAST_CHUNK))
 
 
 def with_series_context(df: DataFrame, by: str, order: Sequence[str], value: str,
@@ -58,7 +64,7 @@ def with_series_context(df: DataFrame, by: str, order: Sequence[str], value: str
     if chunk_size is None:
         chunked = chunk_hot_series(df, by, order[0])
     else:
-        chunked = df.withColumn("__chunk", F.floor(F.col(order[0]) / F.lit(chunk_size)).cast("long"))
+        chunked = df.withColumn("__chunk", chunk_of(order[0], F.lit(chunk_size)))
     w = Window.partitionBy(by, "__chunk").orderBy(*sort_cols)
     inner = (chunked
              .withColumn("__rn", F.row_number().over(w))
@@ -66,7 +72,7 @@ def with_series_context(df: DataFrame, by: str, order: Sequence[str], value: str
              .withColumn("__flag", F.when((F.col("__rn") > 1) & ~F.col(value).eqNullSafe(F.col("__lag")), 1).otherwise(0))
              .withColumn("__run_in", F.sum("__flag").over(w.rowsBetween(Window.unboundedPreceding, 0))))
 
-    summary = inner.groupBy(by, "__chunk").agg(
+    summary = inner.where(F.col("__chunk").isNotNull()).groupBy(by, "__chunk").agg(
         F.max_by(F.col(value), ord_struct).alias("__last"),
         F.min_by(F.col(value), ord_struct).alias("__first"),
         F.sum("__flag").alias("__changes"),
@@ -82,10 +88,13 @@ def with_series_context(df: DataFrame, by: str, order: Sequence[str], value: str
                     F.lit(0)))
                 .select(by, "__chunk", "__prev_last", "__first_flag", "__offset"))
 
-    joined = join_null_safe(inner, stitched, [by, "__chunk"])
+    if chunk_size is None:  # hot series have at most three chunks per shuffle partition in all
+        stitched = F.broadcast(stitched)
+    joined = join_null_safe(inner, stitched, [by, "__chunk"], "left")
     return (joined
             .withColumn("__prev", F.when(F.col("__rn") == 1, F.col("__prev_last")).otherwise(F.col("__lag")))
-            .withColumn("__run", (F.col("__offset") + F.col("__first_flag") + F.col("__run_in")).cast("long"))
+            .withColumn("__run", (F.coalesce("__offset", F.lit(0)) + F.coalesce("__first_flag", F.lit(1))
+                                  + F.col("__run_in")).cast("long"))
             .drop("__chunk", "__rn", "__lag", "__flag", "__run_in", "__prev_last", "__first_flag", "__offset"))
 
 
@@ -140,7 +149,3 @@ def equal_multisets(df: DataFrame, entity: str, item: str) -> DataFrame:
     shared = mixes.groupBy("__mix").agg(F.count(F.lit(1)).alias("entities")).where(F.col("entities") >= 2)
     expanded = F.flatten(F.transform("__mix", lambda e: F.array_repeat(e["item"], e["n"].cast("int"))))
     return shared.select(expanded.alias("items"), "entities")
-
-
-def series_order(order: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in order]
