@@ -43,7 +43,7 @@ def describe_aggs(value: str) -> list[Column]:
 
 
 def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float],
-                      accuracy: int = 1_000_000, few_distinct: int = 100_000) -> DataFrame:
+                      accuracy: int = 1_000_000) -> DataFrame:
     """Exact percentiles with linear interpolation (NumPy's default method): the p-th
     percentile of n sorted values ``v`` is ``v[lo] + (h - lo) * (v[hi] - v[lo])`` with
     ``h = p * (n - 1)``, ``lo = floor(h)``, ``hi = ceil(h)``.
@@ -51,26 +51,21 @@ def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float],
     Returns one row per requested p: ``(idx, p, value)``; value is NULL when the column
     has no non-null value. No step gathers the column in one place:
 
-    1. one scan counts the values and estimates how many are distinct;
-    2. with few distinct values Spark's exact ``percentile`` aggregate is used - its
-       buffer holds one counter per distinct value;
-    3. otherwise ``percentile_approx`` (rank error ``n / accuracy``) brackets every
-       wanted rank between two values, one scan counts the values below each bracket
-       and groups the values inside the brackets by distinct value, and a running count
-       inside each small bracket finds the exact rank.
+    1. one scan counts the values;
+    2. ``percentile_approx`` (rank error ``n / accuracy``) brackets every wanted rank
+       between two values;
+    3. one scan counts the values below each bracket, another groups the values inside
+       the brackets by distinct value, and a running count inside each small bracket
+       finds the exact rank.
+
+    A bracket that misses its rank is widened; a rank still missing after that is an error.
     """
     spark = df.sparkSession
     vals = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    first = vals.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("v", 0.05).alias("d")).first()
-    n, distinct = first["n"], first["d"]
+    n = vals.count()
     schema = "idx int, p double, value double"
     if n == 0:
         return spark.createDataFrame([(i, float(p), None) for i, p in enumerate(ps)], schema)
-    if distinct <= few_distinct:
-        q = vals.agg(F.percentile("v", [float(p) for p in ps]).alias("q"))
-        zipped = F.arrays_zip(F.array(*[F.lit(float(p)) for p in ps]).alias("p"), F.col("q").alias("value"))
-        return q.select(F.posexplode(zipped).alias("idx", "e")).select(
-            F.col("idx").cast("int"), F.col("e.p").alias("p"), F.col("e.value").alias("value"))
 
     targets = []
     ranks = set()
@@ -89,7 +84,7 @@ def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float],
             break
         margin *= 8
     if found is None:
-        found = _select_ranks(vals, n, ranks, n + 1, accuracy)
+        raise RuntimeError(f"no exact value found for some of the ranks {ranks} of {n} values; raise accuracy")
 
     rows = [(i, float(p), h, lo, hi) for i, (p, (h, lo, hi)) in enumerate(zip(ps, targets))]
     want = spark.createDataFrame(rows, "idx int, p double, h double, lo long, hi long")
@@ -141,9 +136,9 @@ def _select_ranks(vals: DataFrame, n: int, ranks: list[int], margin: int, accura
         running += hist.get(i, 0)
         below.append(running)
 
-    inside = (keyed.where(F.col("H") < F.col("L"))
-              .select(F.explode(F.sequence(F.col("H"), F.col("L") - 1)).alias("i"), "v")
-              .groupBy("i", "v").count())
+    # equal values are counted before they are copied to each bracket that holds them
+    inside = (keyed.where(F.col("H") < F.col("L")).groupBy("v", "L", "H").count()
+              .select(F.explode(F.sequence(F.col("H"), F.col("L") - 1)).alias("i"), "v", "count"))
     local = spark.createDataFrame([(i, r, r - below[i]) for i, r in enumerate(ranks)], "i int, rank long, k long")
     w = Window.partitionBy("i").orderBy("v")
     ranked = (inside.withColumn("cum", F.sum("count").over(w.rowsBetween(Window.unboundedPreceding, 0)))
