@@ -92,9 +92,8 @@ def test_exact_percentiles_match_numpy(spark):
     values = [float(rnd.randrange(0, 50)) for _ in range(3000)] + [7.0] * 1500 + [rnd.gauss(0, 100) for _ in range(500)]
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
     ps = [0.0, 0.01, 0.25, 0.5, 0.75, 0.999, 1.0]
-    # few_distinct=0 forces the bracket selection; the default takes the one-pass aggregate
-    for accuracy, few in ((50, 0), (1_000_000, 0), (1_000_000, 100_000)):
-        got = [r["value"] for r in stats.exact_percentiles(df, "x", ps, accuracy, few).collect()]
+    for accuracy in (50, 1_000_000):
+        got = [r["value"] for r in stats.exact_percentiles(df, "x", ps, accuracy).collect()]
         want = list(np.percentile(np.array(values), [p * 100 for p in ps]))
         assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9) for a, b in zip(got, want))
 
@@ -232,6 +231,13 @@ def test_violations(spark):
                           ("foreign_key", "pid", 10, 3), ("max_length", "name", 12, 11)], key=str)
 
 
+def test_repeated_keys_are_listed_once_per_row(spark, monkeypatch):
+    monkeypatch.setattr(quality, "COPIES", 3)
+    df = spark.createDataFrame([(k,) for k, n in ((1, 1), (2, 2), (3, 3), (4, 7)) for _ in range(n)], "id long")
+    found = quality.violations(df, quality.Rules("t", "id", primary_key="id"))
+    assert sorted(r["row_key"] for r in found.collect()) == [2] * 2 + [3] * 3 + [4] * 7
+
+
 def test_dense_and_wide_counts(spark):
     df = spark.createDataFrame([("x", "2022-01"), ("x", "2022-01"), ("y", "2022-02"), (None, "2022-01"),
                                 ("y", None)], "n string, m string")

@@ -23,10 +23,21 @@ class Rules:
     max_length: dict = field(default_factory=dict)
 
 
+#: Rows that one step makes from a count, so that no array grows with a repeated key.
+COPIES = 10_000
+
+
 def _as_long(col):
     return F.col(col).try_cast("long")
 
 
+def _repeat_rows(counted: DataFrame) -> DataFrame:
+    """Each row ``count`` times."""
+    parts = counted.withColumn("__part", F.explode(F.sequence(F.lit(0), F.floor((F.col("count") - 1) / COPIES))))
+    left = F.least(F.lit(COPIES), F.col("count") - F.col("__part") * COPIES)
+    return parts.withColumn("__copy", F.explode(F.sequence(F.lit(1), left.cast("int")))).drop("__part", "__copy", "count")
+
+
 def violations(df: DataFrame, rules: Rules) -> DataFrame:
     """One row per broken rule per row: ``table_name, rule, column_name, row_key,
     bad_value``. Primary key: NULL (``bad_value`` NULL) or repeated (every row of the
@@ -45,8 +56,10 @@ def violations(df: DataFrame, rules: Rules) -> DataFrame:
     if rules.primary_key:
         pk = rules.primary_key
         emit(df.where(F.col(pk).isNull()), "primary_key", pk, F.lit(None))
-        repeated = df.where(F.col(pk).isNotNull()).groupBy(pk).count().where(F.col("count") > 1).select(pk)
-        emit(df.join(repeated, pk, "left_semi"), "primary_key", pk, _as_long(pk))
+        repeated = df.where(F.col(pk).isNotNull()).groupBy(pk).count().where(F.col("count") > 1)
+        # where the key also names the row, its count says all there is to list
+        rows = _repeat_rows(repeated) if pk == rules.row_key else df.join(repeated, pk, "left_semi")
+        emit(rows, "primary_key", pk, _as_long(pk))
     for col in rules.not_null:
         emit(df.where(F.col(col).isNull()), "not_null", col, F.lit(None))
     for col, (parent, parent_col) in rules.foreign_keys.items():
