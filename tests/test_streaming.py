@@ -53,6 +53,9 @@ def test_ingest_restart_routing_and_documents(spark, tmp):
     logged = ingest.log_empty_files(spark, f"{landing}/*", f"{tmp}/log")
     ingest.log_empty_files(spark, f"{landing}/*", f"{tmp}/log")
     assert logged.count() == 1
+    now = dt.datetime.now(dt.timezone.utc)
+    assert ingest.route_files(spark, f"{landing}/*", now + dt.timedelta(hours=1)).count() == 0
+    assert ingest.route_files(spark, f"{landing}/*", now - dt.timedelta(hours=1)).count() == len(routes)
 
     docs, dckpt = f"{tmp}/docs", f"{tmp}/dckpt"
     for _ in range(2):

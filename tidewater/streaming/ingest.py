@@ -14,6 +14,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +28,8 @@ from tidewater.sources.files import CSV_OPTIONS, JSON_OPTIONS, normalize_uri
 # landing files mark NULL as \N so that empty text survives the CSV round trip
 LANDING_CSV_OPTIONS = {**CSV_OPTIONS, "nullValue": "\\N", "multiLine": "true"}
 POLL_EVERY = "10 seconds"
+#: Polls look this far behind the one before, for clocks that differ and files still being written.
+POLL_OVERLAP = timedelta(minutes=10)
 
 
 def _trigger(writer, available_now: bool):
@@ -47,12 +51,15 @@ def start_ingest(spark: SparkSession, landing: str, out_dir: str, checkpoint: st
     return _trigger(writer, available_now).start()
 
 
-def route_files(spark: SparkSession, landing: str) -> DataFrame:
-    """``(file, bytes, route)`` for every file in the landing folder: ``'empty'`` for a
-    zero-byte file, ``'clean'`` otherwise. The listing comes from the file index;
+def route_files(spark: SparkSession, landing: str, since: datetime | None = None) -> DataFrame:
+    """``(file, bytes, route)`` for every file in the landing folder, or those changed
+    after ``since`` (with time zone): ``'empty'`` for a zero-byte file, ``'clean'`` otherwise. The listing comes from the file index;
     sizes come from the file metadata of a byte-free ``binaryFile`` scan, which has no
     row for an empty file."""
-    listing = spark.read.format("binaryFile").load(landing)
+    reader = spark.read.format("binaryFile")
+    if since is not None:
+        reader = reader.options(modifiedAfter=since.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S"), timeZone="UTC")
+    listing = reader.load(landing)
     names = spark.createDataFrame([(f,) for f in listing.inputFiles()], "file string").select(
         normalize_uri(F.col("file")).alias("file"))
     sizes = listing.select(normalize_uri(F.col("path")).alias("file"), F.col("length").alias("bytes"))
@@ -61,10 +68,11 @@ def route_files(spark: SparkSession, landing: str) -> DataFrame:
             .withColumn("route", F.when(F.col("bytes") == 0, F.lit("empty")).otherwise(F.lit("clean"))))
 
 
-def log_empty_files(spark: SparkSession, landing: str, log_dir: str) -> DataFrame:
-    """Append newly seen zero-byte files to the log at ``log_dir`` and return the log."""
+def log_empty_files(spark: SparkSession, landing: str, log_dir: str, since: datetime | None = None) -> DataFrame:
+    """Append newly seen zero-byte files, of those changed after ``since``, to the log at
+    ``log_dir`` and return the log."""
     tables.ensure_table(spark, log_dir, "file string, bytes long, route string")
-    empty = route_files(spark, landing).where(F.col("route") == "empty")
+    empty = route_files(spark, landing, since).where(F.col("route") == "empty")
     new = empty.join(tables.read(spark, log_dir).select("file"), "file", "left_anti")
     tables.append(new, log_dir)
     return tables.read(spark, log_dir)
@@ -76,11 +84,13 @@ def ingest_and_route(spark: SparkSession, landing: str, out_dir: str, checkpoint
     zero-byte files. With ``available_now`` the stream processes what has landed and
     stops; otherwise it keeps polling until stopped (or for ``max_polls`` polls)."""
     query = start_ingest(spark, landing, out_dir, checkpoint, available_now)
-    polls = 0
+    polls, since = 0, None
     seconds = int(POLL_EVERY.split()[0])
     while True:
         finished = query.awaitTermination(seconds)
-        log_empty_files(spark, landing, log_dir)
+        started = datetime.now(timezone.utc)
+        log_empty_files(spark, landing, log_dir, since)
+        since = started - POLL_OVERLAP
         polls += 1
         if finished or (max_polls is not None and polls >= max_polls):
             break
