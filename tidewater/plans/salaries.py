@@ -22,9 +22,8 @@ LEVEL_LABELS = [("MI", "middle"), ("SE", "senior")]
 
 def ranking(df: DataFrame) -> DataFrame:
     """Mean, minimum and maximum USD salary per job title (NULL title is a group),
-    numbered 1..n by descending mean, NULL means last. The numbering runs over the
-    per-title table (one row per title): one window when that table is small, a
-    partitioned sort with per-partition offsets otherwise."""
+    numbered 1..n by descending mean, NULL means last. The numbering sorts the
+    per-title table (one row per title) across partitions."""
     per_title = df.groupBy("job_title").agg(
         F.avg("salary_in_usd").alias("avg_salary"),
         F.min("salary_in_usd").alias("min_salary"),
