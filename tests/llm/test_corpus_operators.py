@@ -111,14 +111,33 @@ def test_main_text_of_marked_and_plain_pages(spark):
     assert found == {k: (t, len(t)) for k, t in want.items()}
 
 
-def test_passages_on_several_pages_equal_a_plain_search():
+def test_passages_on_several_pages_equal_a_plain_search(spark):
     rng = np.random.default_rng(1)
     page = np.repeat(np.arange(6), 30)
     numbers = rng.integers(0, 3, len(page))
-    found = extraction.repeats(numbers, page, run=4)
+    texts = [(k, "h", " ".join(map(str, numbers[page == k]))) for k in range(6)] + [(6, "other", " ".join(map(str, numbers[page == 0])))]
     runs = {i: tuple(numbers[i:i + 4]) for i in range(len(page) - 3) if page[i] == page[i + 3]}
     on = {r: len({page[i] for i, x in runs.items() if x == r}) for r in runs.values()}
-    assert found.tolist() == [max((on[runs[i]] for i in range(k - 3, k + 1) if i in runs), default=0) for k in range(len(page))]
+    for least in (2, 3, 5):
+        found = extraction.repeated(spark.createDataFrame(texts, "key long, host string, text string"), least, run=4).collect()
+        assert {30 * r.key + at for r in found for at in r.starts} == {i for i, r in runs.items() if on[r] >= least}
+
+
+def page_texts(spark, pages):
+    table = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in extraction.extract(table).orderBy("page_id").collect()]
+
+
+def test_copies_and_common_phrases_keep_their_text(spark):
+    words = lambda n, k: " ".join(f"w{n}x{i}" for i in range(k))
+    phrase = "at the end of the day it is"
+    copies = [(f"http://a.b/?session={i}", f"<div>{words(0, 20)}</div><div>{words(1, 20)}</div>") for i in range(4)]
+    versions = [(f"http://v.b/{i}", f"<div>{words(0, 20)}</div><div>{words(1, 20)}</div><div>version {i}</div>") for i in range(4)]
+    phrases = [(f"http://c.d/{i}", f"<p>{words(i, 9)} {phrase} {words(i + 50, 9)}</p>") for i in range(4)]
+    quotes = [(f"http://e.f/{i}", f"<article><p>{words(i, 90)}</p><p>{words(99, 9)}</p></article>") for i in range(4)]
+    assert page_texts(spark, copies + versions + phrases + quotes) == [
+        *[f"{words(0, 20)}\n{words(1, 20)}"] * 4, *(f"{words(0, 20)}\n{words(1, 20)}\nversion {i}" for i in range(4)),
+        *(f"{words(i, 9)} {phrase} {words(i + 50, 9)}" for i in range(4)), *(f"{words(i, 90)}\n{words(99, 9)}" for i in range(4))]
 
 
 def test_shortages_go_to_siblings_before_ancestors(spark):
