@@ -140,6 +140,13 @@ def test_copies_and_common_phrases_keep_their_text(spark):
         *(f"{words(i, 9)} {phrase} {words(i + 50, 9)}" for i in range(4)), *(f"{words(i, 90)}\n{words(99, 9)}" for i in range(4))]
 
 
+def test_passages_on_few_pages_of_a_large_host_go(spark):
+    words = lambda n, k: " ".join(f"w{n}x{i}" for i in range(k))
+    notice = "<div>All rights reserved by the owners of this made up site</div>"
+    pages = [("http://a.b/", f"<div>{words(i, 40)}</div>{notice if i % 500 == 0 else ''}") for i in range(1500)]
+    assert page_texts(spark, pages) == [words(i, 40) for i in range(1500)]
+
+
 def test_shortages_go_to_siblings_before_ancestors(spark):
     # Of 1000 tokens, domain a should get half. Its small source has 100, so its sibling takes the rest.
     docs = [(i, d, s, 10) for i, (d, s) in enumerate([("a", "small")] * 10 + [("a", "big")] * 90 + [("b", None)] * 100)]
