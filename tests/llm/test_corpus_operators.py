@@ -147,6 +147,16 @@ def test_passages_on_few_pages_of_a_large_host_go(spark):
     assert page_texts(spark, pages) == [words(i, 40) for i in range(1500)]
 
 
+def test_class_names_never_drop_the_article():
+    text = lambda page: extraction.page_blocks(page)[0]
+    for page in ('<article class="post has-sidebar"><p>Text</p></article>', '<main class="no-sidebar">Text</main>', '<article class="widget">Text</article>',
+                 '<div class="layout with-comments"><article>Text</article></div>', '<div class="modal"><div id="search"><main>Text</main></div></div>',
+                 '<div class="with-comments">Text</div>', '<div class="ad">' * 2000 + "Text"):
+        assert text(page) == ["Text"]
+    for name in ("ad", "big ad", "cookie-notice", "comment-12"):
+        assert text(f'<p>Text</p><div class="{name}"><p>More</p></div>') == ["Text"]
+
+
 def test_shortages_go_to_siblings_before_ancestors(spark):
     # Of 1000 tokens, domain a should get half. Its small source has 100, so its sibling takes the rest.
     docs = [(i, d, s, 10) for i, (d, s) in enumerate([("a", "small")] * 10 + [("a", "big")] * 90 + [("b", None)] * 100)]
