@@ -78,6 +78,19 @@ def test_near_vectors_equal_brute_force(spark):
     assert vectors.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_no_link_along_strong_directions_is_missed(spark):
+    rng = np.random.default_rng(5)
+    strength = np.array([4, 3, 2, 2] + [0.3] * 44)
+    groups = [(rng.normal(size=(n, k)) * strength[:k]).astype("f4") for n, k in ((3500, 48), (1500, 40), (30, 8))]
+    data = [(i, row.tolist()) for i, row in enumerate(row for rows in groups for row in rows)]
+    count = []
+    for rows in groups:
+        sound = rows / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+        count += ((sound @ sound.T >= 0.9).sum(axis=1) - 1).tolist()
+    found = vectors.near_duplicates(spark.createDataFrame(data, "vec_id long, embedding array<float>")).collect()
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate(count))
+
+
 def test_archives_return_what_was_written(spark):
     long = "<p>é" + "x" * 300_000
     pages = [(5, "http://a/\r\nX: 1", long), (2, None, long), (9, "u", "short"), (8, "u", "short"), (7, "u", None), (2, "u", long), (None, "u", "y" * 200)]

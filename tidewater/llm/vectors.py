@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,31 +37,74 @@ def spherical_kmeans(rows: np.ndarray, cells: int, rounds: int = 12, seed: int =
     return np.unique(centres, axis=0)
 
 
-def into_cells(vectors: DataFrame, centres: np.ndarray, least: float, spread: float) -> DataFrame:
+def by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Parts of at most ``BLOCK`` rows whose vectors are equally long, with that length."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch.column("embedding"))
+        for length in pc.unique(lengths).to_pylist():
+            part = batch.filter(pc.equal(lengths, length))
+            for at in range(0, part.num_rows, BLOCK):
+                yield length, part.slice(at, BLOCK)
+
+
+def least_cosines(vectors: DataFrame, centres: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """For each centre, by length, the least cosine of the vectors that live in its cell; 2 for an empty cell."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for length, part in by_length(batches):
+            if length in centres:
+                near = unit(part.column("embedding")) @ centres[length].T
+                row, cell = np.nonzero(near >= near.max(axis=1, keepdims=True) - 1e-9)
+                least = np.full(len(centres[length]), 2.0)
+                np.minimum.at(least, cell, near[row, cell])
+                found = np.flatnonzero(least < 2)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), length), pa.int32()), pa.array(found, pa.int32()), pa.array(least[found])],
+                                                 ["length", "cell", "least"])
+
+    edges = {length: np.full(len(rows), 2.0) for length, rows in centres.items()}
+    if centres:
+        for row in vectors.select("embedding").mapInArrow(run, "length int, cell int, least double").groupBy("length", "cell").agg(F.min("least").alias("least")).collect():
+            edges[row.length][row.cell] = row.least
+    return edges
+
+
+def into_cells(vectors: DataFrame, centres: dict[int, np.ndarray], least: float, spread: float) -> DataFrame:
     """``vectors`` with a row for each ``cell`` that a vector belongs to (``home``) or visits.
 
-    A vector lives in the cell of its nearest centre. It visits a cell if a vector with a
-    cosine of ``least`` to it could live there, that is, if the plane between the two
-    centres is near enough. No partner can be further than their distance; a partner in a
-    random direction is nearer than ``spread`` standard deviations of its step to the plane.
+    A vector lives in the cell of its nearest centre among those for its ``length``; a length
+    without centres is one cell. It visits a later cell if a vector with a cosine of ``least``
+    to it could live there: the plane between the two centres must be within that angle, and
+    so must the cell's furthest vector. With a finite ``spread``, the plane must also be nearer
+    than so many standard deviations of a step in a random direction.
     """
-    step = spread * np.sqrt(1 - least ** 2) / (least * np.sqrt(centres.shape[1]))
-    reach = min(step, np.sqrt(2 - 2 * least)) + 1e-9
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
+    angle = np.arccos(np.clip(least, -1, 1))
+    edges = least_cosines(vectors, centres)
+
+    def cells(length: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if length not in centres:
+            return np.arange(len(rows)), np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+        points = centres[length]
+        reach = np.sin(angle) if angle < np.pi / 2 else 2.0
+        if np.isfinite(spread):
+            reach = min(reach, spread * np.sqrt(1 - least ** 2) / (least * np.sqrt(length)))
+        apart = np.linalg.norm(points[:, None] - points[None], axis=2)
+        near = rows @ points.T
+        home = near.argmax(axis=1)
+        close = near.max(axis=1, keepdims=True) - near <= reach * apart[home] + 1e-7
+        widest = np.where(edges[length] < 2, np.arccos(np.clip(edges[length], -1, 1)), -np.inf)
+        close &= np.arccos(np.clip(near, -1, 1)) <= angle + widest + 1e-6
+        close &= np.arange(len(points)) > home[:, None]
+        close[np.arange(len(rows)), home] = True
+        return *np.nonzero(close), home
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK):
-                part = batch.slice(at, BLOCK)
-                near = unit(part.column("embedding")) @ centres.T
-                home = near.argmax(axis=1)
-                lead = near.max(axis=1, keepdims=True) - near
-                row, cell = np.nonzero(lead <= reach * apart[home])
-                found = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([*found.columns, pa.array(cell, pa.int32()), pa.array(cell == home[row])],
-                                                 [*part.schema.names, "cell", "home"])
+        for length, part in by_length(batches):
+            row, cell, home = cells(length, unit(part.column("embedding")))
+            found = part.take(pa.array(row))
+            yield pa.RecordBatch.from_arrays(
+                [*found.columns, pa.array(np.full(len(row), length), pa.int32()), pa.array(cell, pa.int32()), pa.array(cell == home[row])],
+                [*part.schema.names, "length", "cell", "home"])
 
-    return vectors.mapInArrow(run, "mark bigint, copies bigint, embedding array<float>, cell int, home boolean")
+    return vectors.mapInArrow(run, "mark bigint, copies bigint, embedding array<float>, length int, cell int, home boolean")
 
 
 def linked_groups(hit: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -81,22 +125,25 @@ def linked_groups(hit: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def compare(least: float):
     """A function from one block to (``mark``, ``links``, ``peer``) rows.
 
-    Each home vector gets its number of partners in the block, copies included. Each
-    connected part gives links from all its vectors to one, which keeps it connected.
+    Each vector gets its number of partners in the block, copies included; two that live in
+    the cell meet once on each side, so only visitors are counted on the right. Each connected
+    part gives links from all its vectors to one, which keeps it connected.
     """
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         home, other = (table.filter(pa.array(table["left"].to_numpy() == side)) for side in (True, False))
         marks, peers = home["mark"].to_numpy(), other["mark"].to_numpy()
-        links, pairs = np.zeros(len(marks), np.int64), []
+        links, back, pairs = np.zeros(len(marks), np.int64), np.zeros(len(peers), np.int64), []
         if len(marks) and len(peers):
             cosine = unit(home["embedding"].combine_chunks()) @ unit(other["embedding"].combine_chunks()).T
             hit = (cosine >= least) & (marks[:, None] != peers[None])
             links = hit @ other["copies"].to_numpy()
+            back = (home["copies"].to_numpy() @ hit) * ~other["home"].to_numpy()
             for rows, columns in linked_groups(hit):
                 group = np.unique(np.concatenate([marks[rows], peers[columns]]))
                 pairs.append(np.stack([group[1:], np.full(len(group) - 1, group[0])]))
         a, b = np.concatenate([np.empty((2, 0), np.int64), *pairs], axis=1)
+        marks, links = np.concatenate([marks, peers]), np.concatenate([links, back])
         found = np.flatnonzero(links)
         return pa.table({"mark": np.concatenate([marks[found], a]), "links": np.concatenate([links[found], np.zeros(len(a), np.int64)]),
                          "peer": pa.array(np.concatenate([marks[found], b]))})
@@ -105,49 +152,51 @@ def compare(least: float):
 
 
 def near_duplicates(rows: DataFrame, least: float = 0.9, cell_size: int = 1000, most_cells: int = 1024,
-                    sample: int = 20_000, spread: float = 3.5, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+                    sample: int = 20_000, spread: float = float("inf"), id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``id_col``, ``n_links``, ``component_id`` and ``kept`` for every row.
 
     Two vectors are linked when their cosine is at least ``least``. ``n_links`` counts a
     vector's partners. A component is what links connect; its id is the smallest one in it,
     and the vector with that id is kept.
 
-    The centres are fitted on about ``sample`` vectors, one for each ``cell_size`` rows and at
-    most ``most_cells``. ``spread`` sets how far around its own cell a vector looks for partners:
-    with 3.5, at most one link in some thousands is missed, and an infinite one misses none,
-    at the cost of looking almost everywhere when there are many dimensions. Equal vectors are
-    compared once. A cell is compared in blocks, so a large one is spread over many tasks.
+    The centres are fitted on about ``sample`` vectors, for each vector length one for each
+    ``cell_size`` rows and at most ``most_cells``. No link is missed, at the cost of looking almost
+    everywhere when vectors have many dimensions and no clusters. A finite ``spread`` looks less
+    far around a vector's own cell and misses links, most of them where near copies differ along
+    the main directions. Equal vectors are compared once. A cell is compared in blocks, so a large
+    one is spread over many tasks.
 
     Vectors that are null, empty or zero or hold null or non-finite numbers are linked with
-    nothing, and so are those whose length is not the most frequent one. Repeated rows count
-    as partners; other columns are ignored; an empty table gives an empty result.
+    nothing. Vectors are only compared with those of their own length. Repeated rows count as
+    partners; other columns are ignored; an empty table gives an empty result.
     """
     vector = F.col("embedding")
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     table = rows.select(rows[id_col].alias("id"), rows[vector_col].cast("array<float>").alias("embedding"))
-    table = table.withColumn("length", F.when(F.coalesce(sound, F.lit(False)), F.size("embedding")))
-    usual = table.where("length IS NOT NULL").groupBy("length").count().orderBy(F.desc("count"), "length").first()
-    length, total = usual or (0, 0)
-    table = stored(table.select("id", F.when(F.col("length") == length, vector).alias("embedding"))
+    table = stored(table.select("id", F.when(F.coalesce(sound, F.lit(False)), vector).alias("embedding"))
                    .withColumn("mark", F.when(F.col("embedding").isNotNull(), F.xxhash64("embedding"))), "vectors")
     vectors = stored(table.where("mark IS NOT NULL").groupBy("mark", "embedding").agg(F.count("*").alias("copies"))
                      .select("mark", "copies", "embedding"), "distinct-vectors")
 
-    chosen = vectors.where(F.pmod("mark", F.lit(1 << 20)) < (1 << 20) * min(1.0, sample / max(total, 1))).select("embedding")
-    fitted = [row.embedding for row in chosen.limit(2 * sample).collect()] or [row.embedding for row in vectors.select("embedding").limit(1).collect()]
-    centres = np.ones((1, max(length, 1))) / np.sqrt(max(length, 1))
-    if fitted:
-        centres = spherical_kmeans(unit(pa.array(fitted, pa.list_(pa.float64()))), min(most_cells, -(-total // cell_size)))
+    sizes = {row.length: row.n for row in vectors.groupBy(F.size("embedding").alias("length")).agg(F.sum("copies").alias("n"))
+             .where(F.col("n") > cell_size).collect()}
+    share = min(1.0, sample / max(sum(sizes.values()), 1))
+    chosen = vectors.where(F.size("embedding").isin(list(sizes)) & (F.pmod("mark", F.lit(1 << 20)) < (1 << 20) * share)).select("embedding")
+    fitted = {}
+    for row in chosen.limit(2 * sample).collect() if sizes else []:
+        fitted.setdefault(len(row.embedding), []).append(row.embedding)
+    centres = {length: spherical_kmeans(unit(pa.array(rows, pa.list_(pa.float64()))), min(most_cells, -(-sizes[length] // cell_size)))
+               for length, rows in fitted.items()}
 
     placed = stored(into_cells(vectors, centres, least, spread), "cells")
-    blocks = placed.groupBy("cell").agg(F.ceil(F.count_if("home") / BLOCK).cast("int").alias("across"),
+    blocks = placed.groupBy("length", "cell").agg(F.ceil(F.count_if("home") / BLOCK).cast("int").alias("across"),
                                         F.ceil(F.count("*") / BLOCK).cast("int").alias("down"))
-    sized = placed.join(blocks, "cell").where("across > 0")
+    sized = placed.join(blocks, ["length", "cell"]).where("across > 0")
     deal = lambda n: F.pmod(F.hash("mark"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = sized.where("home").select("cell", deal("across").alias("i"), every("down").alias("j"), F.lit(True).alias("left"), "mark", "copies", "embedding")
-    right = sized.select("cell", every("across").alias("i"), deal("down").alias("j"), F.lit(False).alias("left"), "mark", "copies", "embedding")
-    found = stored(left.unionByName(right).groupBy("cell", "i", "j").applyInArrow(compare(least), "mark bigint, links bigint, peer bigint"), "vector-links")
+    left = sized.where("home").select("length", "cell", deal("across").alias("i"), every("down").alias("j"), F.lit(True).alias("left"), "home", "mark", "copies", "embedding")
+    right = sized.select("length", "cell", every("across").alias("i"), deal("down").alias("j"), F.lit(False).alias("left"), "home", "mark", "copies", "embedding")
+    found = stored(left.unionByName(right).groupBy("length", "cell", "i", "j").applyInArrow(compare(least), "mark bigint, links bigint, peer bigint"), "vector-links")
 
     roots = components(found.where("mark <> peer").select(F.col("mark").alias("a"), F.col("peer").alias("b")).distinct())
     partners = found.groupBy("mark").agg(F.sum("links").alias("links"))
