@@ -182,3 +182,13 @@ def test_shortages_go_to_siblings_before_ancestors(spark):
     first, again = (sorted((r.doc_id, r.epoch) for r in take(budget_share=1.5, max_epochs=2).collect()) for _ in range(2))
     assert first == again and max(e for _, e in first) == 2 and len({i for i, _ in first}) == 200
     assert take().limit(0).count() == 0 and mixing.mix(table.limit(0), levels, F.col("words").cast("long"), weights).count() == 0
+
+
+def test_unnamed_languages_do_not_displace_named_ones(spark):
+    sizes = {"en": 330, "de": 90, "fr": 90, "es": 90, None: 200, "it": 100}
+    docs = spark.createDataFrame([(lang,) for lang, n in sizes.items() for _ in range(n)], "lang string").coalesce(1).withColumn(
+        "doc_id", F.monotonically_increasing_id())
+    levels = {"domain": F.lit("short-form"), "lang": F.col("lang")}
+    taken = mixing.mix(docs, levels, F.lit(10).cast("long"), mixing.TARGETS)
+    assert {r.lang: r.n for r in taken.groupBy("lang").agg(F.count("*").alias("n")).collect()} == sizes
+    assert taken.select("doc_id").distinct().count() == 900

@@ -52,10 +52,12 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
         name, size = F.col("node")[level], F.greatest("tokens", F.lit(1)).cast("double")
         weight = F.pow(size, F.lit(temper))
         if level in weights:
-            weight = F.coalesce(*(F.when(name == value, float(w)) for value, w in weights[level].items()), F.lit(1.0))
+            target = F.coalesce(*(F.when(name == value, float(w)) for value, w in weights[level].items()))
+            named = lambda x: F.sum(F.when(target.isNotNull(), x)).over(Window.partitionBy("parent"))
+            weight = F.coalesce(target, size * named(target) / named(size), size)
         path = lambda k: F.struct(*(F.col("leaf")[c].alias(c) for c in levels[:k])) if k else F.struct(F.lit(0))
         nodes = leaves.groupBy(path(depth).alias("parent"), path(depth + 1).alias("node")).agg(F.sum("tokens").alias("tokens"))
-        nodes = nodes.withColumns({"capacity": F.col("tokens") * float(max_epochs), "weight": weight})
+        nodes = nodes.withColumn("capacity", F.col("tokens") * float(max_epochs)).withColumn("weight", weight)
         above = share_out(nodes.join(above, "parent")).select(F.col("node").alias("parent"), F.col("given").alias("budget"))
     return above.select(F.col("parent").alias("leaf"), F.col("budget").alias("given"))
 
@@ -66,8 +68,9 @@ def mix(docs: DataFrame, levels: dict[str, Column], tokens: Column, weights: dic
     tree), ``tokens`` and ``epoch``.
 
     ``levels`` name the tree's levels from the top, with an expression each. ``weights`` give
-    the target weights of a level's values (1 for a value that is not named); a level without
-    an entry is weighted by its tokens to the power ``temper``. The mix has ``budget_share``
+    the target weights of a level's values. Values that are not named, null included, keep their
+    share of the tokens, and the named ones split the rest; a level without an entry is
+    weighted by its tokens to the power ``temper``. The mix has ``budget_share``
     times the tokens of ``docs``, or less if ``max_epochs`` passes over every leaf don't suffice.
 
     A leaf gives whole epochs while its budget lasts. Of the last one it gives the first
