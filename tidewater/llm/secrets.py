@@ -19,7 +19,8 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 #: A candidate for the character models: a run of signs that keys are made of.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+SHORTEST = 20
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}"
 IDENTIFIER = r"[A-Za-z][A-Za-z0-9_-]{5,}"
 #: Printable ASCII characters, from "!" on.
 FIRST, SIGNS = 33, 94
@@ -100,12 +101,25 @@ def randomness(value: Column, ratios: list[float]) -> Column:
                        lambda total, i: total + F.get(table, code(i - 1) * SIGNS + code(i)))
 
 
+def uncovered(span: Column, fixed: Column) -> Column:
+    """The parts of ``span`` outside all spans in ``fixed``, which are in order, if long enough for a candidate."""
+    def part(start: Column, end: Column) -> Column:
+        found = F.struct(start.alias("start"), span["rank"].alias("rank"), span["kind"].alias("kind"), end.alias("end"))
+        return F.when(end - start >= SHORTEST, F.array(found)).otherwise(F.array().cast(SPAN))
+
+    def step(state: Column, f: Column) -> Column:
+        return F.struct(F.greatest(state["at"], F.least(f["end"], span["end"])).alias("at"),
+                        F.concat(state["parts"], part(state["at"], F.least(f["start"], span["end"]))).alias("parts"))
+
+    begin = F.struct(span["start"].alias("at"), F.array().cast(SPAN).alias("parts"))
+    return F.aggregate(fixed, begin, step, lambda state: F.concat(state["parts"], part(state["at"], span["end"])))
+
+
 def random_spans(text: Column, fixed: Column, ratios: list[float], least: float) -> Column:
-    """Candidates with a ratio of at least ``least`` that no span in ``fixed`` touches."""
-    spans = matches(text, "random", len(PATTERNS), CANDIDATE)
-    apart = lambda s: ~F.exists(fixed, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))
+    """Candidates with a ratio of at least ``least``, without what spans in ``fixed`` cover."""
+    spans = F.flatten(F.transform(matches(text, "random", len(PATTERNS), CANDIDATE), lambda s: uncovered(s, fixed)))
     value = lambda s: F.substr(text, s["start"] + 1, s["end"] - s["start"])
-    return F.filter(spans, lambda s: apart(s) & (randomness(value(s), ratios) >= least))
+    return F.filter(spans, lambda s: randomness(value(s), ratios) >= least)
 
 
 def find_secrets(docs: DataFrame, ratios: list[float] | None = None, least: float = 12.0,
