@@ -96,8 +96,9 @@ def test_div_round_half_away_is_exact(spark):
 
 
 def test_month_key_formats(spark):
-    df = spark.createDataFrame([("6/8/2022",), ("06/08/2022",), ("2/30/2022",), ("2022-06-08",), (None,)], "d string")
-    assert [r[0] for r in df.select(month_key("d")).collect()] == ["2022-06", "2022-06", None, None, None]
+    df = spark.createDataFrame([("6/8/2022",), ("06/08/2022",), ("2/30/2022",), ("2022-06-08",), ("006/8/2022",), ("6/8/+12022",),
+                                ("6/8/22",), ("6/8/2022\n",), (None,)], "d string")
+    assert [r[0] for r in df.select(month_key("d")).collect()] == ["2022-06", "2022-06"] + [None] * 7
 
 
 def test_leading_int_and_extract(spark):

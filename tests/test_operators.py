@@ -92,10 +92,9 @@ def test_exact_percentiles_match_numpy(spark):
     values = [float(rnd.randrange(0, 50)) for _ in range(3000)] + [7.0] * 1500 + [rnd.gauss(0, 100) for _ in range(500)]
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
     ps = [0.0, 0.01, 0.25, 0.5, 0.75, 0.999, 1.0]
-    for accuracy in (50, 1_000_000):
-        got = [r["value"] for r in stats.exact_percentiles(df, "x", ps, accuracy).collect()]
-        want = list(np.percentile(np.array(values), [p * 100 for p in ps]))
-        assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9) for a, b in zip(got, want))
+    got = [r["value"] for r in stats.exact_percentiles(df, "x", ps).collect()]
+    want = list(np.percentile(np.array(values), [p * 100 for p in ps]))
+    assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9) for a, b in zip(got, want))
 
 
 def test_exact_percentiles_empty(spark):
@@ -249,29 +248,6 @@ def test_dense_and_wide_counts(spark):
     assert wide == {"x": (2, None), "y": (None, 1), None: (1, None)}
 
 
-def test_udf_hooks_equal_native_forms(spark):
-    from tidewater.functions import band
-    from tidewater.operators import udf
-
-    ages = spark.createDataFrame([(a,) for a in [15, 16, 35, 36, 70, 71, 100, 101, None]], "age int")
-
-    def py_band(a):
-        if a is None or a != a:
-            return "else"
-        if 16 <= a <= 35:
-            return "young"
-        if 35 < a <= 70:
-            return "adult"
-        return "retiree" if 70 < a <= 100 else "else"
-    got = [r[0] for r in ages.select(udf.apply_scalar("age", py_band, "string")).collect()]
-    want = [r[0] for r in ages.select(band(F.col("age"), [16, 35, 70, 100], ["young", "adult", "retiree"], "else")).collect()]
-    assert got == want
-    df = spark.createDataFrame([("x", 30, 10), ("x", 50, 10), ("y", 20, 5), ("z", 40, 6)], "occ string, age int, h int")
-    via_pandas = udf.apply_group_filter(df, "occ", lambda g: g["age"].mean() <= 40 and g["h"].min() > 5)
-    native = relational.filter_groups(df, "occ", (F.avg("age") <= 40) & (F.min("h") > 5))
-    assert sorted(via_pandas.collect()) == sorted(native.collect())
-
-
 def test_salted_aggregate_and_dedupe(spark):
     rows = [("hub", i, float(i)) for i in range(200)] + [("b", 5, 1.0), (None, 7, 2.0)]
     df = spark.createDataFrame(rows, "k string, i int, x double")

@@ -9,16 +9,15 @@ from tidewater.functions.text import (
     fill_missing,
     full_name,
     leading_int,
-    row_to_json,
 )
 from tidewater.functions.dates import (
     calendar_age,
-    calendar_year,
     completed_years,
     day_bucket,
     elapsed_micros,
     month_key,
     scaled_fractional_age,
+    slash_date,
 )
 from tidewater.functions.numeric import (
     band,
@@ -31,7 +30,7 @@ from tidewater.functions.numeric import (
 
 __all__ = [
     "CLEAN_TEXT_REMOVED", "clean_text", "codepoint_length", "extract_int", "fill_missing",
-    "full_name", "leading_int", "row_to_json", "calendar_age", "calendar_year", "completed_years", "day_bucket",
-    "elapsed_micros", "month_key", "scaled_fractional_age", "band", "div_round_half_away",
+    "full_name", "leading_int", "calendar_age", "completed_years", "day_bucket",
+    "elapsed_micros", "month_key", "scaled_fractional_age", "slash_date", "band", "div_round_half_away",
     "negate_between", "recode", "round_half_even", "strict_int",
 ]

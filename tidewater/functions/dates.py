@@ -50,17 +50,16 @@ def scaled_fractional_age(birth: Column | str, as_of: Column | str) -> Column:
             + F.lit(12) * age["days"]).cast("long")
 
 
-def calendar_year(col: Column | str) -> Column:
-    return F.year(_c(col))
+def slash_date(col: Column | str) -> Column:
+    """The date of a text written month/day/year, with one or two digits for month and day
+    and four for the year; NULL for any other spelling and for days that don't exist."""
+    spelled = _c(col).rlike(r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z")
+    return F.when(spelled, F.try_to_date(_c(col), "M/d/yyyy"))
 
 
-def month_key(col: Column | str, fmt: str = "M/d/yyyy") -> Column:
-    """``'YYYY-MM'`` of a date held as text in ``fmt``; NULL when it does not parse.
-
-    ``M/d/yyyy`` accepts both ``6/8/2022`` and ``06/08/2022``; ``2/30/2022`` gives NULL
-    instead of failing the job.
-    """
-    return F.date_format(F.try_to_date(_c(col), fmt), "yyyy-MM")
+def month_key(col: Column | str) -> Column:
+    """``'YYYY-MM'`` of a date as ``slash_date`` reads it; NULL when it is none."""
+    return F.date_format(slash_date(col), "yyyy-MM")
 
 
 def day_bucket(col: Column | str) -> Column:

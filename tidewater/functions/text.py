@@ -53,8 +53,3 @@ def fill_missing(df: DataFrame, token: str = "-") -> DataFrame:
         if isinstance(f.dataType, StringType) else F.col(f.name)
         for f in df.schema.fields
     ])
-
-
-def row_to_json(*cols: str) -> Column:
-    """One JSON object per row with the given columns as keys; NULL stays ``null``."""
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

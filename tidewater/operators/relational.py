@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import leading_int
 from tidewater.session import shared_dir
 
 
@@ -31,12 +30,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def natural_order(df: DataFrame, label: str, marker: str = "#") -> DataFrame:
-    """Sort by the integer after the first ``marker`` in ``label`` (``#2`` before
-    ``#10``); labels without one come last, the label text breaks ties."""
-    return df.orderBy(leading_int(F.col(label), marker).asc_nulls_last(), F.col(label).asc_nulls_last())
-
-
 def top_levels(df: DataFrame, value: str, n: int, descending: bool = True) -> DataFrame:
     """Every row whose ``value`` is among the ``n`` highest (or lowest) distinct values:
     ``dense_rank() <= n`` with all ties kept. The level table has at most ``n`` rows,

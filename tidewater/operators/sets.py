@@ -1,8 +1,8 @@
-"""Set containment between groups: which groups' member sets contain another's."""
+"""Sets of members per group: which contain another, and which are most alike."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -40,3 +40,53 @@ def groups_containing_another(df: DataFrame, group: str, member: str) -> DataFra
 
     qualifying = equal_sets.unionByName(contained_in).distinct()
     return sets.join(qualifying, "__set", "left_semi").select(group)
+
+
+def most_similar_groups(df: DataFrame, group: str, member: str, k: int = 5, busy: int = 1000,
+                        most_busy: int = 8) -> DataFrame:
+    """The ``k`` other groups that share most members with each group, by the Jaccard index:
+    ``(group, other, shared, similarity, rank)``. Groups without a common member never meet.
+
+    Groups meet through the members they share, so the work grows with the square of the
+    groups a member is in. The ``most_busy`` busiest members, if in more than ``busy`` groups,
+    are kept out of that: each is one bit of a group's mask, and the bits that two masks share
+    are added to the members counted otherwise. Groups that share nothing but such members are
+    the more similar, the smaller they are, so for each mask and number of shared bits only
+    the ``k + 1`` smallest groups can be among the best.
+
+    Rows with a null group or member are left out. Of equally similar groups, any may come first.
+    """
+    pairs = df.select(F.col(group).alias("a"), F.col(member).alias("m")).where("a IS NOT NULL AND m IS NOT NULL").distinct()
+    pairs = pairs.checkpoint()
+    in_groups = pairs.groupBy("m").agg(F.count("*").alias("n")).where(F.col("n") > busy)
+    top = [row.m for row in in_groups.orderBy(F.desc("n"), "m").limit(most_busy).collect()]
+    bit = F.coalesce(*[F.when(F.col("m") == m, F.lit(1 << i)) for i, m in enumerate(top)], F.lit(0))
+    groups = pairs.groupBy("a").agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"))
+
+    usual = pairs.where(~F.col("m").isin(top)) if top else pairs
+    met = (usual.join(usual.withColumnRenamed("a", "b"), "m").where("a < b")
+           .groupBy("a", "b").agg(F.count("*").alias("n")))
+    sides = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    other = groups.select(F.col("a").alias("b"), F.col("size").alias("size_b"), F.col("mask").alias("mask_b"))
+    found = (met.select(sides.alias("s"), "n").select("s.a", "s.b", "n").join(groups, "a").join(other, "b")
+             .select("a", "b", "size", "size_b", (F.col("n") + F.bit_count(F.col("mask").bitwiseAND(F.col("mask_b")))).alias("shared")))
+    if top:
+        found = found.unionByName(_through_busy_members(groups, other, k))
+        found = found.groupBy("a", "b", "size", "size_b").agg(F.max("shared").alias("shared"))
+    similarity = F.col("shared") / (F.col("size") + F.col("size_b") - F.col("shared"))
+    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("similarity"), "b"))
+    return (found.select("a", "b", "shared", similarity.alias("similarity")).withColumn("rank", rank).where(F.col("rank") <= k)
+            .select(F.col("a").alias(group), F.col("b").alias("other"), "shared", "similarity", "rank"))
+
+
+def _through_busy_members(groups: DataFrame, other: DataFrame, k: int) -> DataFrame:
+    """Each group with the smallest groups that share busy members with it, one list per number of these."""
+    smallest = lambda keys: F.row_number().over(Window.partitionBy(*keys).orderBy("size_b", "b"))
+    per_mask = other.where("mask_b > 0").withColumn("r", smallest(["mask_b"])).where(F.col("r") <= k + 1).drop("r")
+    masks = per_mask.select(F.col("mask_b").alias("mask")).distinct()
+    shared = F.bit_count(F.col("mask").bitwiseAND(F.col("mask_b"))).cast("long")
+    # both sides are bounded: one row per mask, and k + 1 groups per mask
+    lists = (masks.join(F.broadcast(per_mask), F.col("mask").bitwiseAND(F.col("mask_b")) != 0)
+             .withColumn("shared", shared).withColumn("r", smallest(["mask", "shared"])).where(F.col("r") <= k + 1))
+    return (groups.join(F.broadcast(lists.select("mask", "b", "size_b", "shared")), "mask").where("a <> b")
+            .select("a", "b", "size", "size_b", "shared"))

@@ -1,8 +1,7 @@
 """Descriptive statistics: shares, grouped summaries and exact order statistics.
 
 ``exact_percentiles`` selects exact order statistics without holding the whole column
-in one task: an approximate sketch brackets each wanted rank, one scan counts the
-values below each bracket, and only the few values inside a bracket are ranked.
+in one task: the values are sorted across partitions, and only the wanted ranks are read.
 """
 
 from __future__ import annotations
@@ -10,9 +9,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.relational import number_rows
+
 
 def share(cond: Column, within: Column | None = None) -> Column:
     """Percentage of rows meeting ``cond`` among rows meeting ``within`` (all rows when
@@ -42,110 +43,27 @@ def describe_aggs(value: str) -> list[Column]:
     ]
 
 
-def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float],
-                      accuracy: int = 1_000_000) -> DataFrame:
+def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float]) -> DataFrame:
     """Exact percentiles with linear interpolation (NumPy's default method): the p-th
     percentile of n sorted values ``v`` is ``v[lo] + (h - lo) * (v[hi] - v[lo])`` with
     ``h = p * (n - 1)``, ``lo = floor(h)``, ``hi = ceil(h)``.
 
     Returns one row per requested p: ``(idx, p, value)``; value is NULL when the column
-    has no non-null value. No step gathers the column in one place:
-
-    1. one scan counts the values;
-    2. ``percentile_approx`` (rank error ``n / accuracy``) brackets every wanted rank
-       between two values;
-    3. one scan counts the values below each bracket, another groups the values inside
-       the brackets by distinct value, and a running count inside each small bracket
-       finds the exact rank.
-
-    A bracket that misses its rank is widened; a rank still missing after that is an error.
+    has no non-null value. The values are sorted across partitions once. How many each
+    partition holds tells which of them holds a wanted rank, so at most two values for each
+    p leave their task. Equal values are spread over partitions like others.
     """
-    spark = df.sparkSession
+    schema = "idx int, p double, value double"
     vals = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    ranked = number_rows(vals.withColumn("tie", F.monotonically_increasing_id()), [F.col("v"), F.col("tie")], "rank")
     n = vals.count()
-    schema = "idx int, p double, value double"
-    if n == 0:
-        return spark.createDataFrame([(i, float(p), None) for i, p in enumerate(ps)], schema)
-
-    targets = []
-    ranks = set()
-    for p in ps:
-        h = float(p) * (n - 1)
-        lo, hi = int(math.floor(h)), int(math.ceil(h))
-        targets.append((h, lo, hi))
-        ranks.update((lo, hi))
-    ranks = sorted(ranks)
-
-    margin = int(math.ceil(n / accuracy)) + 2
-    found = None
-    for _attempt in range(4):
-        found = _select_ranks(vals, n, ranks, margin, accuracy)
-        if found is not None:
-            break
-        margin *= 8
-    if found is None:
-        raise RuntimeError(f"no exact value found for some of the ranks {ranks} of {n} values; raise accuracy")
-
-    rows = [(i, float(p), h, lo, hi) for i, (p, (h, lo, hi)) in enumerate(zip(ps, targets))]
-    want = spark.createDataFrame(rows, "idx int, p double, h double, lo long, hi long")
-    lo_v = found.select(F.col("rank").alias("lo"), F.col("v").alias("v_lo"))
-    hi_v = found.select(F.col("rank").alias("hi"), F.col("v").alias("v_hi"))
-    return (want.join(F.broadcast(lo_v), "lo").join(F.broadcast(hi_v), "hi")
-            .select("idx", "p",
-                    (F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))).alias("value"))
-            .orderBy("idx"))
-
-
-def _count_true(conds):
-    total = None
-    for c in conds:
-        term = c.cast("int")
-        total = term if total is None else total + term
-    return total
-
-
-def _select_ranks(vals: DataFrame, n: int, ranks: list[int], margin: int, accuracy: int):
-    """Values at the given 0-based ranks, or None when a bracket missed its rank.
-
-    Bracket bounds rise with the rank, so the brackets holding a value form one run
-    ``[H, L)``: ``L`` counts lower bounds <= v and ``H`` upper bounds < v. Both are
-    sums of compiled comparisons, and ``L`` also indexes the histogram that gives the
-    number of values below every lower bound.
-    """
-    spark = vals.sparkSession
-    q = []
-    for r in ranks:
-        q.append(max(0.0, (r - margin) / n))
-        q.append(min(1.0, (r + 1 + margin) / n))
-    approx = vals.agg(F.percentile_approx("v", q, accuracy).alias("q")).first()["q"]
-    los, his = [], []
-    for i in range(len(ranks)):
-        los.append(float(approx[2 * i]) if q[2 * i] > 0.0 else -math.inf)
-        his.append(float(approx[2 * i + 1]) if q[2 * i + 1] < 1.0 else math.inf)
-    for i in range(1, len(ranks)):  # keep both bound sequences non-decreasing
-        los[i] = max(los[i], los[i - 1])
-        his[i] = max(his[i], his[i - 1])
+    places = [float(p) * (n - 1) for p in ps] if n else []
+    wanted = sorted({1 + r for h in places for r in (math.floor(h), math.ceil(h))})
+    found = {row["rank"] - 1: row["v"] for row in ranked.where(F.col("rank").isin(wanted)).select("rank", "v").collect()} if n else {}
 
-    v = F.col("v")
-    keyed = vals.select("v", _count_true([F.lit(lo) <= v for lo in los]).alias("L"),
-                        _count_true([F.lit(hi) < v for hi in his]).alias("H"))
-    # values below lower bound i are the values with L <= i
-    hist = {row["L"]: row["count"] for row in keyed.groupBy("L").count().collect()}
-    below, running = [], 0
-    for i in range(len(ranks)):
-        running += hist.get(i, 0)
-        below.append(running)
+    def at(h: float) -> float:
+        low, high = found[math.floor(h)], found[math.ceil(h)]
+        return low + (h - math.floor(h)) * (high - low) if high != low else low
 
-    # equal values are counted before they are copied to each bracket that holds them
-    inside = (keyed.where(F.col("H") < F.col("L")).groupBy("v", "L", "H").count()
-              .select(F.explode(F.sequence(F.col("H"), F.col("L") - 1)).alias("i"), "v", "count"))
-    local = spark.createDataFrame([(i, r, r - below[i]) for i, r in enumerate(ranks)], "i int, rank long, k long")
-    w = Window.partitionBy("i").orderBy("v")
-    ranked = (inside.withColumn("cum", F.sum("count").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-              .join(F.broadcast(local), "i")
-              .where((F.col("cum") > F.col("k")) & (F.col("cum") - F.col("count") <= F.col("k"))))
-    # at most one row per wanted rank reaches the driver
-    got = ranked.select("rank", "v").collect()
-    if len({row["rank"] for row in got}) != len(ranks) or any(r - below[i] < 0 for i, r in enumerate(ranks)):
-        return None
-    return spark.createDataFrame([(row["rank"], row["v"]) for row in got], "rank long, v double")
+    return df.sparkSession.createDataFrame(
+        [(i, float(p), at(places[i]) if n else None) for i, p in enumerate(ps)], schema)

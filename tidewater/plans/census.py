@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from tidewater.functions.numeric import band, round_half_even
+from tidewater.operators.logistic import fit_logistic, probability
 from tidewater.operators.relational import filter_groups, largest_flag
 from tidewater.operators.stats import describe_aggs, share
 from tidewater.session import read_table
@@ -210,6 +211,37 @@ def head_rows(df: DataFrame, n: int = 5) -> DataFrame:
 HEAD_ROWS_SQL = "SELECT * FROM census ORDER BY row_id LIMIT 5"
 
 
+#: Inputs of the income model; the last two are 0 or 1.
+MODEL_INPUTS = ["age", "education_num", "hours_per_week", "married", "male"]
+
+
+def income_model(df: DataFrame) -> DataFrame:
+    """Each person's chance of earning over 50K, also where the salary is unknown.
+
+    A logistic regression on age, years of education, weekly hours, marriage and sex, fitted
+    on all people whose salary class is stored exactly as ``>50K`` or ``<=50K``. The chance is
+    null for people without age, education or hours.
+    """
+    people = df.withColumns({
+        "married": F.coalesce(F.col("marital_status").isin(MARRIED), F.lit(False)).cast("int"),
+        "male": F.coalesce(F.col("sex") == "Male", F.lit(False)).cast("int"),
+        "high": F.when(F.col("salary") == HIGH, 1).when(F.col("salary") == LOW, 0)})
+    fit = fit_logistic(people, MODEL_INPUTS, "high")
+    return people.select("row_id", probability(MODEL_INPUTS, fit).alias("probability"))
+
+
+def capital_by_education(df: DataFrame) -> DataFrame:
+    """Mean capital gain and loss per education level and salary class, both as stored."""
+    return (df.where(F.col("education").isNotNull() & F.col("salary").isNotNull()).groupBy("education", "salary")
+            .agg(F.avg("capital_gain").alias("mean_gain"), F.avg("capital_loss").alias("mean_loss")))
+
+
+CAPITAL_BY_EDUCATION_SQL = """
+SELECT education, salary, AVG(capital_gain) AS mean_gain, AVG(capital_loss) AS mean_loss
+FROM census WHERE education IS NOT NULL AND salary IS NOT NULL GROUP BY education, salary
+"""
+
+
 def load_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the census CSV (header line) with inferred types; inferred integer columns
     are then widened to the census table's column widths (int or bigint)."""
@@ -248,3 +280,5 @@ run_earners_by_band = _run(earners_by_band)
 run_occupations = _run(occupations)
 run_kept_occupation_rows = _run(kept_occupation_rows)
 run_head_rows = _run(head_rows)
+run_income_model = _run(income_model)
+run_capital_by_education = _run(capital_by_education)

@@ -78,6 +78,26 @@ FROM (SELECT review_id, {CLEAN_CONTENT_SQL} AS c FROM app_reviews) WHERE length(
 """
 
 
+def word_ratings(cleaned: DataFrame) -> DataFrame:
+    """For every word in the reviews, how many use it and their mean score.
+
+    A word is a run of letters, digits and underscores, in lower case. It counts once per
+    review; reviews delivered twice count twice. Common words are added up before they are
+    shuffled.
+    """
+    words = F.transform(F.regexp_extract_all("content", F.lit(r"([\p{L}\p{N}_]+)"), F.lit(1)), F.lower)
+    return (cleaned.select(F.explode(F.array_distinct(words)).alias("word"), "score").groupBy("word")
+            .agg(F.count("*").alias("reviews"), F.avg("score").alias("mean_score")))
+
+
+REVIEWS_WORD_RATINGS_SQL = rf"""
+SELECT word, COUNT(*) AS reviews, AVG(score) AS mean_score FROM (
+  SELECT score, UNNEST(list_distinct(list_transform(
+    regexp_extract_all({CLEAN_CONTENT_SQL}, '[\p{{L}}\p{{N}}_]+'), lambda w: lower(w)))) AS word FROM app_reviews)
+GROUP BY word
+"""
+
+
 def daily_rating(cleaned: DataFrame) -> DataFrame:
     """Mean non-null score per calendar day, the day as a midnight timestamp."""
     return (cleaned.groupBy(day_bucket(F.col("created_at")).alias("date"))
@@ -160,3 +180,7 @@ def run_reply_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partitioned_write(_cleaned(spark, tables_dir), scratch_path(spark, "reviews-by-day"), max_rows=10_000)
+
+
+def run_word_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return word_ratings(_cleaned(spark, tables_dir))

@@ -86,11 +86,6 @@ def read_partition(spark: SparkSession, path: str, column: str, value: object,
     return reader.parquet(path).where(F.col(column) == F.lit(value))
 
 
-def write_documents(df: DataFrame, path: str, mode: str = "append") -> None:
-    """One JSON document per row (JSON Lines), NULL values written as ``null``."""
-    df.write.mode(mode).options(**JSON_OPTIONS).json(path)
-
-
 def read_documents(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
 
