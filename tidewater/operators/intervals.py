@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.relational import join_null_safe
 from tidewater.operators.sequences import chunk_hot_series
+from tidewater.session import shared_dir
 
 
 def running_total(changes: DataFrame, by: str, at: str, change: str) -> DataFrame:
@@ -20,9 +21,11 @@ def running_total(changes: DataFrame, by: str, at: str, change: str) -> DataFram
 
     ``at`` is a whole number. Changes of one moment are summed first. A series that holds a
     large share of the rows is cut into pieces along ``at``; each piece is summed on its own,
-    and a small broadcast table tells what the pieces before it add up to.
+    and a small broadcast table tells what the pieces before it add up to. The moments are
+    stored once, as they are read three times.
     """
-    moments = changes.groupBy(by, at).agg(F.sum(change).alias(change))
+    shared_dir(changes.sparkSession)
+    moments = changes.groupBy(by, at).agg(F.sum(change).alias(change)).checkpoint()
     cut = chunk_hot_series(moments, by, at)
     inner = cut.withColumn("total", F.sum(change).over(
         Window.partitionBy(by, "__chunk").orderBy(at).rowsBetween(Window.unboundedPreceding, 0)))

@@ -7,12 +7,14 @@ in one task: the values are sorted across partitions, and only the wanted ranks
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.relational import number_rows
+from tidewater.session import shared_dir
 
 
 def share(cond: Column, within: Column | None = None) -> Column:
@@ -53,17 +55,26 @@ def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float]) -> DataFra
     partition holds tells which of them holds a wanted rank, so at most two values for each
     p leave their task. Equal values are spread over partitions like others.
     """
-    schema = "idx int, p double, value double"
-    vals = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    ranked = number_rows(vals.withColumn("tie", F.monotonically_increasing_id()), [F.col("v"), F.col("tie")], "rank")
-    n = vals.count()
+    spark = df.sparkSession
+    shared_dir(spark)
+    vals = df.select(F.col(value).cast("double").alias("v"), F.monotonically_increasing_id().alias("tie"))
+    ordered = vals.where(F.col("v").isNotNull()).orderBy("v", "tie").select("v").checkpoint()
+    # the partition number is in the upper bits of this id, and the place in the partition in the others
+    ordered = ordered.withColumn("id", F.monotonically_increasing_id())
+    firsts = sorted(ordered.groupBy(F.spark_partition_id()).agg(F.min("id").alias("id"), F.count("*").alias("n")).collect(),
+                    key=lambda part: part["id"])
+    ends = list(accumulate(row["n"] for row in firsts))
+    n = ends[-1] if ends else 0
     places = [float(p) * (n - 1) for p in ps] if n else []
-    wanted = sorted({1 + r for h in places for r in (math.floor(h), math.ceil(h))})
-    found = {row["rank"] - 1: row["v"] for row in ranked.where(F.col("rank").isin(wanted)).select("rank", "v").collect()} if n else {}
+    ids = {}
+    for rank in {r for h in places for r in (math.floor(h), math.ceil(h))}:
+        part = bisect_right(ends, rank)
+        ids[rank] = firsts[part]["id"] + rank - (ends[part] - firsts[part]["n"])
+    held = {row["id"]: row["v"] for row in ordered.where(F.col("id").isin(list(ids.values()))).collect()} if n else {}
 
     def at(h: float) -> float:
-        low, high = found[math.floor(h)], found[math.ceil(h)]
+        low, high = held[ids[math.floor(h)]], held[ids[math.ceil(h)]]
         return low + (h - math.floor(h)) * (high - low) if high != low else low
 
-    return df.sparkSession.createDataFrame(
-        [(i, float(p), at(places[i]) if n else None) for i, p in enumerate(ps)], schema)
+    return spark.createDataFrame([(i, float(p), at(places[i]) if n else None) for i, p in enumerate(ps)],
+                                 "idx int, p double, value double")
