@@ -10,23 +10,25 @@ from pyspark.sql import functions as F
 from tidewater.session import scratch_path
 
 
-def stored(table: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared folder and read it back, so that no later failure repeats its work."""
-    path = scratch_path(table.sparkSession, name)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 def release(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished jobs.
 
     It does so once the JVM has collected the plans that refer to them, which a lightly used
-    JVM may not do for half an hour. Worth the moment it takes after a large shuffle.
+    JVM may not do for half an hour. This also keeps the driver's heap from growing with the number
+    of jobs.
     """
     gc.collect()
     spark.sparkContext._jvm.System.gc()
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it back, so that no later failure repeats its work."""
+    path = scratch_path(table.sparkSession, name)
+    table.write.parquet(path)
+    release(table.sparkSession)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def components(links: DataFrame) -> DataFrame:
     """(``node``, ``root``) for every node of the links (``a``, ``b``); the root is the component's least node.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.batches import sliced
-from tidewater.llm.components import components, release, stored
+from tidewater.llm.components import components, stored
 from tidewater.session import read_table
 
 WORDS = 5
@@ -257,9 +257,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_i
     stars = stored(entries.select("shingle", own.alias("own"), hub.alias("hub")).where("own.mark <> hub.mark"), "stars")
     first = stars.where(possible(F.col("own"), F.col("hub"), percent)).select(
         F.least("own.mark", "hub.mark").alias("a"), F.greatest("own.mark", "hub.mark").alias("b")).distinct()
-    release(docs.sparkSession)
     links = stored(verified(first, nodes, docs, percent, text_col), "links")
-    release(docs.sparkSession)
     roots = stored(components(links), "roots")
 
     root = F.coalesce("root", "mark")
@@ -276,10 +274,13 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_i
                     & (F.col("x.root") != F.col("y.root")) & possible_from_here(F.col("x.own"), F.col("y.own"), percent))
     second = second.select(F.col("x.own.mark").alias("a"), F.col("y.own.mark").alias("b")).distinct()
     more = verified(second.join(first, ["a", "b"], "left_anti"), nodes, docs, percent, text_col)
-    roots = stored(components(links.unionByName(more)), "roots")
+    for side in "ab":  # only the groups that new links join are solved again
+        more = more.join(roots.select(F.col("node").alias(side), "root"), side, "left").withColumn(side, F.coalesce("root", side)).drop("root")
+    joined = stored(components(stored(more.distinct(), "links")), "roots")
 
     known = texts.where("mark IS NOT NULL").groupBy("mark").agg(F.min("id").alias("id"))
-    known = known.join(roots.withColumnRenamed("node", "mark"), "mark", "left").withColumn("root", root)
+    known = known.join(roots.withColumnRenamed("node", "mark"), "mark", "left").withColumn("node", root).drop("root")
+    known = known.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = known.groupBy("root").agg(F.min("id").alias("component_id"))
     named = known.join(least, "root").select("mark", "component_id")
     return texts.join(named, "mark", "left").select(
