@@ -7,17 +7,17 @@ over its bytes. The network is trained with backpropagation through time in nump
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.batches import map_texts
 from tidewater.session import read_table
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: Label of texts without any letter.
 UNDETERMINED = "und"
 #: Bytes that the network reads in one run, from an empty state at both ends.
@@ -163,7 +163,7 @@ def training_sample(docs: DataFrame, per_language: int = 600, chars: int = 600,
                     lang_col: str = "lang", text_col: str = "text") -> list[tuple[str, str]]:
     """Up to ``per_language`` passages of ``chars`` characters for each language.
 
-    The documents are those with the lowest hash, and each passage starts at a place in its
+    The documents are those with the lowest hash, copies counted once, and each passage starts at a place in its
     text that the hash sets, so the sample spreads over documents and over whole texts.
     """
     lang, text = docs[lang_col], docs[text_col]
@@ -171,8 +171,9 @@ def training_sample(docs: DataFrame, per_language: int = 600, chars: int = 600,
     start = F.pmod(dice, F.greatest(F.length(text) - chars, F.lit(1)).cast("long")).cast("int") + 1
     passages = docs.where(lang.isNotNull() & text.rlike(r"\p{L}")).select(
         lang.alias("lang"), F.substr(text, start, F.lit(chars)).alias("text"), dice.alias("dice"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("dice", "text"))
-    rows = passages.withColumn("rank", rank).where(F.col("rank") <= per_language).select("lang", "text").collect()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("dice"))
+    chosen = passages.select("lang", "dice").distinct().withColumn("rank", rank).where(F.col("rank") <= per_language).drop("rank")
+    rows = passages.join(F.broadcast(chosen), ["lang", "dice"]).groupBy("lang", "dice").agg(F.min("text").alias("text")).collect()
     return sorted((row.lang, row.text) for row in rows)
 
 

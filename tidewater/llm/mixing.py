@@ -54,10 +54,12 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
         if level in weights:
             target = F.coalesce(*(F.when(name == value, float(w)) for value, w in weights[level].items()))
             named = lambda x: F.sum(F.when(target.isNotNull(), x)).over(Window.partitionBy("parent"))
-            weight = F.coalesce(target, size * named(target) / named(size), size)
+            weight = F.coalesce(target, F.when(named(target) > 0, size * named(target) / named(size)), size)
         path = lambda k: F.struct(*(F.col("leaf")[c].alias(c) for c in levels[:k])) if k else F.struct(F.lit(0))
         nodes = leaves.groupBy(path(depth).alias("parent"), path(depth + 1).alias("node")).agg(F.sum("tokens").alias("tokens"))
-        nodes = nodes.withColumn("capacity", F.col("tokens") * float(max_epochs)).withColumn("weight", weight)
+        # a node without weight has no capacity, so it takes nothing whatever its siblings lack
+        nodes = nodes.withColumn("weight", weight).withColumn("capacity", F.when(F.col("weight") > 0, F.col("tokens")).otherwise(0) * float(max_epochs))
+        nodes = nodes.withColumn("weight", F.when(F.col("weight") > 0, F.col("weight")).otherwise(1.0))
         above = share_out(nodes.join(above, "parent")).select(F.col("node").alias("parent"), F.col("given").alias("budget"))
     return above.select(F.col("parent").alias("leaf"), F.col("budget").alias("given"))
 
@@ -75,7 +77,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], tokens: Column, weights: dic
 
     A leaf gives whole epochs while its budget lasts. Of the last one it gives the first
     documents in an order that ``seed``, the epoch and the id set, up to the one that reaches
-    the budget. Rows with equal ids are taken together. A null level value is a node of its own;
+    the budget. Rows with equal ids are taken together. A value with a weight of 0 is left out. A null level value is a node of its own;
     a leaf without tokens is taken once. An empty table gives an empty result. Columns of
     ``docs`` with the names of the added ones are replaced.
     """
@@ -89,8 +91,8 @@ def mix(docs: DataFrame, levels: dict[str, Column], tokens: Column, weights: dic
     plan = stored(leaves.join(given, "leaf").select(
         "leaf", whole.alias("whole"), (F.col("given") - whole * F.col("tokens")).alias("rest")), "mix-plan")
 
-    dice = lambda key: F.xxhash64(F.lit(seed), F.col("whole") + 1, F.col(key))
-    placed = sizes.join(plan, "leaf").where("rest >= 1").withColumn("dice", dice("id")).withColumn(
+    dice = lambda whole, key: F.xxhash64(F.lit(seed), F.col(whole) + 1, F.col(key))
+    placed = sizes.join(plan, "leaf").where("rest >= 1").withColumn("dice", dice("whole", "id")).withColumn(
         "slice", F.shiftright("dice", 64 - SLICE_BITS))
     sums = placed.groupBy("leaf", "slice").agg(F.sum("tokens").alias("sum"), F.first("rest").alias("rest"))
     before = F.sum("sum").over(Window.partitionBy("leaf").orderBy("slice")) - F.col("sum")
@@ -99,10 +101,10 @@ def mix(docs: DataFrame, levels: dict[str, Column], tokens: Column, weights: dic
     last = placed.join(edge, ["leaf", "slice"]).withColumn("reached", reached).where("reached >= rest").groupBy("leaf").agg(
         F.min("dice").alias("last"))
 
-    taken = rows.join(stored(plan.join(last, "leaf", "left"), "mix-limits"), "leaf").withColumn(
-        "epochs", F.col("whole") + F.coalesce(dice(id_col) <= F.col("last"), F.lit(False)).cast("int"))
+    limits = stored(plan.join(last, "leaf", "left").select("leaf", F.struct("whole", "last").alias("__mix")), "mix-limits")
+    epochs = F.col("__mix.whole") + F.coalesce(dice("__mix.whole", id_col) <= F.col("__mix.last"), F.lit(False)).cast("int")
     names = [c for c in docs.columns if c not in ("leaf", "tokens", "epoch")]
-    return taken.where("epochs > 0").select(*names, "leaf", "tokens", F.explode(F.sequence(F.lit(1), F.col("epochs"))).alias("epoch"))
+    return rows.join(limits, "leaf").where(epochs > 0).select(*names, "leaf", "tokens", F.explode(F.sequence(F.lit(1), epochs)).alias("epoch"))
 
 
 #: Target weights of the production mix. Sources are weighted by size, large ones held back.

@@ -139,7 +139,7 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None = None, least: floa
 
 def redact(docs: DataFrame, mark: str = "[secret]", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with every secret in the text replaced by ``mark``; null texts stay null."""
-    text = F.col(text_col)
+    text = F.col("text")
 
     def step(state: Column, s: Column) -> Column:
         between = F.substr(text, state["at"] + 1, s["start"] - state["at"])
@@ -148,8 +148,9 @@ def redact(docs: DataFrame, mark: str = "[secret]", text_col: str = "text", **op
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
     clean = F.aggregate("secret_spans", begin, step, lambda s: F.concat(s["done"], F.substr(text, s["at"] + 1, F.length(text))))
-    found = find_secrets(docs, text_col=text_col, **options)
-    return found.withColumn(text_col, F.when(F.size("secret_spans") > 0, clean).otherwise(text)).select(docs.columns)
+    found = find_secrets(docs.select(F.struct(*docs.columns).alias("row"), docs[text_col].alias("text")), **options)
+    new = F.when(F.size("secret_spans") > 0, clean).otherwise(text)
+    return found.select(*((new if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def written(spans: Column) -> Column:
