@@ -24,7 +24,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     net = language.train(language.training_sample(docs))
     found = language.identify(docs.select(F.struct(docs.columns).alias("row"), "text"), net, id_col="row")
     kept = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
-    return kept.select("row.*", "lang_pred").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return kept.select(*(F.col("lang_pred" if c == "lang" else f"row.`{c}`").alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,9 +32,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Texts that share an id, or have none, are told apart by their content.
     """
-    keyed = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("content")))
-    kept = jaccard.similar_groups(keyed, id_col="key").where("key = component_id").select("key")
-    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
+    key = F.struct("doc_id", F.xxhash64("text").alias("content")).alias("__key")
+    keyed = docs.select("*", key)
+    kept = jaccard.similar_groups(keyed, id_col="__key").where("__key = component_id").select("__key")
+    return keyed.join(kept, "__key", "left_semi").dropDuplicates(["__key"]).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
