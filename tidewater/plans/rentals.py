@@ -22,6 +22,10 @@ def _micros(moment: str) -> Column:
     return elapsed_micros(F.lit(EPOCH).cast("timestamp_ntz"), F.col(moment))
 
 
+def _moment(micros: str) -> Column:
+    return F.expr(f"TIMESTAMP_NTZ'{EPOCH}' + make_dt_interval(0, 0, 0, CAST({micros} AS DECIMAL(24, 6)) / 1000000)")
+
+
 def peak_copies_out(inventory: DataFrame, rental: DataFrame) -> DataFrame:
     """Per film and store: copies held, the most copies out at the same moment, and when first.
 
@@ -34,10 +38,9 @@ def peak_copies_out(inventory: DataFrame, rental: DataFrame) -> DataFrame:
     changes = intervals.merged_changes(out, "inventory_id", "start", "end").join(copies, "inventory_id")
     peaks = intervals.peak(changes, "title")
     held = copies.groupBy("title").agg(F.count("*").alias("copies"))
-    moment = F.expr(f"TIMESTAMP_NTZ'{EPOCH}' + make_dt_interval(0, 0, 0, CAST(peak_at AS DECIMAL(24, 6)) / 1000000)")
     return held.join(peaks, "title", "left").select(
         "title.film_id", "title.store_id", "copies", F.coalesce("peak", F.lit(0)).cast("long").alias("peak_out"),
-        moment.alias("peak_at"))
+        _moment("peak_at").alias("peak_at"))
 
 
 PEAK_COPIES_OUT_SQL = """
@@ -102,6 +105,40 @@ GROUP BY r.rental_id, p.rental_id
 """
 
 
+def film_payback(film: DataFrame, inventory: DataFrame, rental: DataFrame, payment: DataFrame) -> DataFrame:
+    """Whether and when each film's payments earned back what its copies cost.
+
+    Payments of one moment count together. ``paid_back_at`` is the first moment at which the
+    payments so far reach the cost, even if later refunds undo that; it is null if they never do.
+    Films without a copy are left out, and so are payments for unknown rentals or copies.
+    """
+    held = inventory.groupBy("film_id").agg(F.count("*").alias("copies"))
+    cost = (F.col("copies").cast("decimal(10,0)") * F.col("replacement_cost")).cast("decimal(15,2)")
+    films = film.select("film_id", "replacement_cost").join(held, "film_id").select("film_id", "copies", cost.alias("cost"))
+    paid = (payment.select("rental_id", _micros("payment_date").alias("at"), "amount")
+            .join(rental.select("rental_id", "inventory_id"), "rental_id")
+            .join(inventory.select("inventory_id", "film_id"), "inventory_id"))
+    sums = intervals.running_total(paid, "film_id", "at", "amount").join(films.select("film_id", "cost"), "film_id")
+    earned = sums.groupBy("film_id").agg(F.sum("amount").alias("earned"), F.min(F.when(F.col("total") >= F.col("cost"), F.col("at"))).alias("at"))
+    return films.join(earned, "film_id", "left").select(
+        "film_id", "copies", "cost", F.coalesce("earned", F.lit(0)).cast("decimal(15,2)").alias("earned"), _moment("at").alias("paid_back_at"))
+
+
+FILM_PAYBACK_SQL = """
+WITH p AS (
+  SELECT i.film_id, y.payment_date AS t, SUM(y.amount) AS amount
+  FROM payment y JOIN rental r ON r.rental_id = y.rental_id JOIN inventory i ON i.inventory_id = r.inventory_id
+  GROUP BY i.film_id, y.payment_date),
+m AS (SELECT *, SUM(amount) OVER (PARTITION BY film_id ORDER BY t) AS total FROM p),
+c AS (
+  SELECT f.film_id, COUNT(*) AS copies, CAST(COUNT(*) * ANY_VALUE(f.replacement_cost) AS DECIMAL(15, 2)) AS cost
+  FROM film f JOIN inventory i ON i.film_id = f.film_id GROUP BY f.film_id)
+SELECT c.film_id, ANY_VALUE(copies) AS copies, ANY_VALUE(cost) AS cost, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(15, 2)) AS earned,
+       MIN(t) FILTER (WHERE total >= cost) AS paid_back_at
+FROM c LEFT JOIN m ON m.film_id = c.film_id GROUP BY c.film_id
+"""
+
+
 def cohort_retention(rental: DataFrame) -> DataFrame:
     """How many renters of each first month rent again in each later month.
 
@@ -146,3 +183,7 @@ def run_payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_retention(read_table(spark, tables_dir, "rental"))
+
+
+def run_film_payback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return film_payback(*(read_table(spark, tables_dir, name) for name in ("film", "inventory", "rental", "payment")))
