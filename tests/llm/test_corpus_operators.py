@@ -60,6 +60,20 @@ def test_similar_texts_equal_brute_force(spark):
     assert jaccard.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_pages_of_one_template_equal_brute_force(spark):
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(120)]
+    texts = []
+    for i in range(90):
+        own = [f"o{i if i % 3 else 0}x{k}" for k in range(rng.choice((8, 16, 17, 18, 30)))]
+        at = rng.choice((0, 60, 120))
+        texts.append(" ".join(template[:at] + own + template[at:]))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for t in texts]
+    links = [(i, j) for i in range(90) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+    found = jaccard.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert links and {r.doc_id: r.component_id for r in found} == least_reachable(range(90), links)
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(25, 16))

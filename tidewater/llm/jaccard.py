@@ -192,6 +192,15 @@ def least_overlap(a: Column, b: Column, percent: int) -> Column:
     return F.ceil((a + b) * percent / F.lit(100 + percent) - 1e-9)
 
 
+def can_be_smaller(x: Column, percent: int) -> Column:
+    """Whether a set (``size``, ``at``) can be the smaller one of a similar pair that first meets here.
+
+    It then needs at least the overlap of two sets of its own size, all of it from here on. That leaves
+    about a seventh of the set instead of a quarter, so texts that only share a template rarely meet.
+    """
+    return x["size"] - x["at"] >= least_overlap(x["size"], x["size"], percent)
+
+
 def possible(a: Column, b: Column, percent: int) -> Column:
     """Whether two sets (``size``, ``at``) that share the shingle at these places can be similar.
 
@@ -269,10 +278,11 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_i
     # A shared passage has many shingles with the same texts; the first of them brings these together.
     several = several.groupBy("group", "n").agg(F.min_by("shingle", "place").alias("shingle"))
     open_members = stored(members.join(several, "shingle", "left_semi"), "open-members")
-    x, y = open_members.alias("x"), open_members.alias("y")
-    second = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.own.mark") < F.col("y.own.mark"))
+    x, y = open_members.where(can_be_smaller(F.col("own"), percent)).alias("x"), open_members.alias("y")
+    rank = lambda side: F.struct(f"{side}.own.size", f"{side}.own.mark")
+    second = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (rank("x") < rank("y"))
                     & (F.col("x.root") != F.col("y.root")) & possible_from_here(F.col("x.own"), F.col("y.own"), percent))
-    second = second.select(F.col("x.own.mark").alias("a"), F.col("y.own.mark").alias("b")).distinct()
+    second = second.select(F.least("x.own.mark", "y.own.mark").alias("a"), F.greatest("x.own.mark", "y.own.mark").alias("b")).distinct()
     more = verified(second.join(first, ["a", "b"], "left_anti"), nodes, docs, percent, text_col)
     for side in "ab":  # only the groups that new links join are solved again
         more = more.join(roots.select(F.col("node").alias(side), "root"), side, "left").withColumn(side, F.coalesce("root", side)).drop("root")
