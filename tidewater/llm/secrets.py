@@ -24,6 +24,8 @@ CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}"
 IDENTIFIER = r"[A-Za-z][A-Za-z0-9_-]{5,}"
 #: Printable ASCII characters, from "!" on.
 FIRST, SIGNS = 33, 94
+#: Sides of the dice that choose texts for training.
+DICE = 1 << 30
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
@@ -54,21 +56,30 @@ def fixed_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*(matches(text, kind, rank, *rule) for rank, (kind, rule) in enumerate(PATTERNS.items()))))
 
 
+def keys_in(text: Column) -> Column:
+    """The strings that the fixed patterns take for keys."""
+    return F.concat(*(F.regexp_extract_all(text, F.lit(p), F.lit(group)) for p, group, _ in PATTERNS.values()))
+
+
 def labelled_samples(docs: DataFrame, rows: int = 5000, chars: int = 4000, text_col: str = "text") -> DataFrame:
-    """(value, random) rows to train on, from at most ``rows`` texts of each kind.
+    """(value, random) rows to train on, from about ``rows`` different texts of each kind.
 
-    Keys and hex strings found by the fixed patterns are random; identifiers in texts
-    without such a match are ordinary.
+    Keys and hex strings found by the fixed patterns in the first ``chars`` characters are random;
+    identifiers in texts without such a match are ordinary. Hashes choose the texts, and copies count once.
+    So each task finds its part of the sample alone, and only the found strings move.
     """
     text = F.substring(docs[text_col], 1, chars)
     any_match = F.lit(False)
     for pattern, _, _ in PATTERNS.values():
         any_match = any_match | F.coalesce(text.rlike(pattern), F.lit(False))
-    keys = F.concat(*(F.regexp_extract_all(text, F.lit(p), F.lit(group)) for p, group, _ in PATTERNS.values()))
-    secret = docs.where(any_match).limit(rows).select(F.explode(keys).alias("value"), F.lit(True).alias("random"))
-    plain = docs.where(~any_match).limit(rows).select(
-        F.explode(F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0))).alias("value"), F.lit(False).alias("random"))
-    return secret.where(F.length("value") >= 16).unionByName(plain)
+    known = docs.where(docs[text_col].isNotNull()).select(any_match.alias("random"), F.xxhash64(text).alias("dice"), text.alias("text"))
+    sizes = known.agg(*(F.approx_count_distinct(F.when(F.col("random") == kind, F.col("dice"))) for kind in (False, True))).first()
+    shares = [int(min(1.0, rows / max(size, 1)) * DICE) for size in sizes]
+    chosen = known.where(F.pmod("dice", F.lit(DICE)) < F.when(F.col("random"), shares[1]).otherwise(shares[0]))
+    found = F.when(F.col("random"), F.filter(keys_in(F.col("text")), lambda v: F.length(v) >= 16)).otherwise(
+        F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0)))
+    once = chosen.select("random", "dice", found.alias("values")).groupBy("random", "dice").agg(F.first("values").alias("values"))
+    return once.select(F.explode("values").alias("value"), "random")
 
 
 def train(samples: DataFrame) -> list[float]:
