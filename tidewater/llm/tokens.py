@@ -18,20 +18,32 @@ from tidewater.session import read_table
 #: after it, so a text may be cut before each run of white space.
 SPACE = "\t-\r \x85\xa0  -     　"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-#: Bytes handed to the tokenizer in one call, and pieces whose lengths a worker remembers.
+#: No token joins a letter with a digit or an East Asian stop after it, so text without spaces may be cut there.
+INSIDE = re.compile("(?<=[A-Za-zぁ-んァ-ヶ一-龥가-힣])(?=[0-9、。，！？：；])")
+#: Bytes handed to the tokenizer in one call.
 CALL_BYTES = 1 << 20
-REMEMBERED = 400_000
+#: Pieces whose lengths a worker remembers, and the most characters of one.
+REMEMBERED, LONGEST = 400_000, 64
+
+
+def safe_pieces(text: str) -> list[str]:
+    """``text`` cut where no token crosses; long pieces without white space are cut inside too."""
+    pieces = PIECE.findall(text)
+    if max(map(len, pieces), default=0) <= LONGEST:
+        return pieces
+    return [part for piece in pieces for part in (INSIDE.split(piece) if len(piece) > LONGEST else (piece,))]
 
 
 def balanced(pieces: list[str], limit: int = CALL_BYTES) -> Iterator[list[str]]:
-    """Group pieces into batches of about ``limit`` characters, at least one piece each."""
+    """Group pieces into batches of about ``limit`` UTF-8 bytes, at least one piece each."""
     batch, size = [], 0
     for piece in pieces:
-        if batch and size + len(piece) > limit:
+        more = len(piece) if piece.isascii() else len(piece.encode())
+        if batch and size + more > limit:
             yield batch
             batch, size = [], 0
         batch.append(piece)
-        size += len(piece)
+        size += more
     if batch:
         yield batch
 
@@ -53,13 +65,17 @@ def _lengths(kind: str, digest: str, load: Callable[[], bytes]) -> Callable[[lis
     known: dict[str, int] = {}
 
     def count(batch: list[str]) -> list[int]:
-        cut = [PIECE.findall(text) for text in batch]
+        cut = [safe_pieces(text) for text in batch]
         if len(known) > REMEMBERED:
             known.clear()
         new = list(set().union(*cut).difference(known))
         for part in balanced(new):
             known.update(zip(part, map(len, tokenizer.encode_batch_fast(part, add_special_tokens=False))))
-        return [sum(map(known.__getitem__, pieces)) for pieces in cut]
+        lengths = [sum(map(known.__getitem__, pieces)) for pieces in cut]
+        for piece in new:
+            if len(piece) > LONGEST:
+                del known[piece]
+        return lengths
 
     return count
 
@@ -71,8 +87,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024,
     ``tokenizer_file`` is a byte-level ``.json`` file of the tokenizers library or a
     ``.model`` file of sentencepiece; its content travels with the tasks. No begin, end or
     padding token is added, and special strings inside a text count as the library counts
-    them by default. Long texts are cut at white space, where no token crosses, and a piece
-    that recurs is encoded once per worker. A ``.model`` text is encoded whole, because
+    them by default. Long texts are cut at white space, where no token crosses, and long pieces
+    without any are cut before digits and East Asian stops. A short piece that recurs is encoded once per worker. A ``.model`` text is encoded whole, because
     that library's tokens may cross white space.
 
     Null and empty texts have 0 bytes and 0 tokens. Repeated rows each give a row; other
