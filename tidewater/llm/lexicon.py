@@ -14,7 +14,6 @@ import json
 import mmap
 import os
 import re
-import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
@@ -22,21 +21,23 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from tidewater.llm.batches import map_texts, sliced, texts
 from tidewater.session import read_table, scratch_path
 
-#: The vocabulary's words: contractions, runs of letters, single digits, runs of other signs.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
-#: The same words for lower-case texts of Latin letters alone, which a simpler pattern splits faster.
+#: Contractions, runs of letters, single digits and runs of other signs in lower-case texts of Latin letters
+#: alone. This splits them faster than the tokenizer file's own rules, which all other texts go through.
 LATIN = re.compile("[\t-\r -~À-ÖØ-öø-įı-ſ]*")
 LATIN_WORD = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^\t-\r 0-9a-zß-öø-ſ]+")
 END = "</w>"
-#: Longest word, in UTF-8 bytes, that the automaton may hold.
+#: Stands in for the merges where only a file's text rules are loaded.
+EMPTY_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
+#: Longest word, in UTF-8 bytes, that the automaton may hold and that a worker remembers.
 LONGEST = 48
 #: Words whose encoding a worker remembers.
 REMEMBERED = 200_000
@@ -71,14 +72,23 @@ class Vocabulary:
         self.signs = byte_signs()
         self.names = {i: name for name, i in [*self.ids.items(), *self.special.items()]}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        split = file["pre_tokenizer"]["pretokenizers"][0]
+        self.normal = Tokenizer.from_str(json.dumps(file | {"model": EMPTY_MODEL, "added_tokens": []})).normalizer
+        self.splitter = Split(Regex(split["pattern"]["Regex"]), split["behavior"].lower(), split["invert"])
+
+    def plain_words(self, text: str) -> list[str]:
+        """The words of a text without special tokens."""
+        if LATIN.fullmatch(text):
+            return LATIN_WORD.findall(text.lower())
+        return [word for word, _ in self.splitter.pre_tokenize_str(self.normal.normalize_str(text))]
 
     def words(self, text: str) -> list[str]:
         """The words to encode; special tokens stay whole."""
         if self.cut is None or not any(s in text for s in self.special):
-            return plain_words(text)
+            return self.plain_words(text)
         found: list[str] = []
         for k, part in enumerate(self.cut.split(text)):
-            found += [f"\0{part}"] if k % 2 else plain_words(part)
+            found += [f"\0{part}"] if k % 2 else self.plain_words(part)
         return found
 
     @cached_property
@@ -165,16 +175,6 @@ class Vocabulary:
         return [self.ids[p] for p in parts if p is not None]
 
 
-def normal(text: str) -> str:
-    """Canonical composition and lower case, each character on its own."""
-    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-
-
-def plain_words(text: str) -> list[str]:
-    """The words of a text without special tokens."""
-    return LATIN_WORD.findall(text.lower()) if LATIN.fullmatch(text) else WORD.findall(normal(text))
-
-
 def compile_automaton(entries: dict[bytes, list[int]]) -> bytes:
     """The file of a minimal automaton that maps each word to its ids.
 
@@ -260,8 +260,8 @@ def frequent_words(docs: DataFrame, vocabulary: Vocabulary, size: int, text_col:
         for batch in sliced(batches, 0):
             for text in texts(batch, 0):
                 found = vocabulary.words(text)
-                seen.update(found)
                 total += len(found)
+                seen.update(found if max(map(len, found), default=0) <= LONGEST else [w for w in found if len(w) <= LONGEST])
             if len(seen) > REMEMBERED:
                 dropped = max(dropped, int(total * COMMON))
                 seen = Counter({w: n for w, n in seen.items() if n > dropped})
@@ -315,6 +315,9 @@ def encode_batch(batch: list[str], vocabulary: Vocabulary, automaton: Automaton,
     for words in cut:
         pairs = [recent[w] for w in words]
         yield b"".join([p[0] for p in pairs]), " ".join([p[1] for p in pairs])
+    for word in new:
+        if len(word) > LONGEST:
+            del recent[word]
 
 
 def encode(docs: DataFrame, tokenizer_file: str, lexicon_size: int = 50_000,
