@@ -167,6 +167,15 @@ def test_copies_and_common_phrases_keep_their_text(spark):
         *(f"{words(i, 9)} {phrase} {words(i + 50, 9)}" for i in range(4)), *(f"{words(i, 90)}\n{words(99, 9)}" for i in range(4))]
 
 
+def test_short_pages_lose_their_notices_and_versions_stay_whole(spark):
+    words = lambda n, k: " ".join(f"w{n}x{i}" for i in range(k))
+    short = [(f"http://a.b/{i}", f"<div>{words(i, 7)}</div><div>{words(99, 15)}</div>") for i in range(4)]
+    dated = [(f"http://c.d/{i}", f"<div>{words(50, 30)}</div><div>Day {i}</div>") for i in range(4)]
+    shown = [(f"http://e.f/{i}", f"<div>{words(i, 20)}</div><div>{words(70, 9)}</div>") for i in range(3)] + [("http://e.f/9", f"<p>{words(70, 9)}</p>")]
+    assert page_texts(spark, short + dated + shown) == [
+        *(words(i, 7) for i in range(4)), *(f"{words(50, 30)}\nDay {i}" for i in range(4)), *(words(i, 20) for i in range(3)), words(70, 9)]
+
+
 def test_passages_on_few_pages_of_a_large_host_go(spark):
     words = lambda n, k: " ".join(f"w{n}x{i}" for i in range(k))
     notice = "<div>All rights reserved by the owners of this made up site</div>"
