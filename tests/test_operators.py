@@ -159,6 +159,19 @@ def test_pairwise_distance_worked_and_brute(spark):
     assert math.isclose(vectors.pairwise_distance(small, "id", "v").first()["dist"], math.sqrt(8))
 
 
+def test_copies_of_a_vector_do_not_grow_with_the_table():
+    assert [vectors.block_count(rows, 32768) for rows in (0, 1024, 5000, 100_000, 1_000_000)] == [1, 1, 5, 32, 32]
+
+
+def test_distances_of_close_and_extreme_vectors_are_exact():
+    rng = np.random.default_rng(3)
+    a = np.concatenate([rng.normal(size=(40, 8)), np.array([[np.inf] * 8, [np.nan] * 8, [1e200] * 8, [1e-200] * 8, [0.0] * 8])])
+    b = np.concatenate([a, a[:40] + 1e-9])
+    with np.errstate(all="ignore"):
+        want = np.sqrt(((a[:, None] - b[None]) ** 2).sum(axis=2))
+    np.testing.assert_allclose(vectors._distances(a, b), want, rtol=1e-12)
+
+
 def test_outer_and_diagonal_products(spark):
     df = spark.createDataFrame([(1, [1.0, 2.0]), (2, [])], "id long, v array<float>")
     rows = vectors.outer_product(df, "id", "v").orderBy("i", "j").collect()
