@@ -62,6 +62,12 @@ def test_similar_groups_equal_all_pairs(spark):
             assert len({other for _, _, other in got[g]}) == len(best)
 
 
+def test_meetings_of_groups_are_dealt_over_more_tasks(spark):
+    df = spark.createDataFrame([(g, m) for m in range(30) for g in range(m, m + 9)], "film long, renter long")
+    similar = lambda **o: sorted((r.film, r["rank"], r.other, r.shared, r.similarity) for r in sets.most_similar_groups(df, "film", "renter", **o).collect())
+    assert similar(meetings=40) == similar() and len(similar()) == 38 * 5
+
+
 def test_also_rented_finds_shared_renters(spark):
     inventory = spark.createDataFrame([(1, 10), (2, 10), (3, 20), (4, 30)], "inventory_id long, film_id long")
     rental = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (1, 2), (4, 3), (99, 3)], "inventory_id long, customer_id long")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def groups_containing_another(df: DataFrame, group: str, member: str) -> DataFra
 
 
 def most_similar_groups(df: DataFrame, group: str, member: str, k: int = 5, busy: int = 1000,
-                        most_busy: int = 8) -> DataFrame:
+                        most_busy: int = 8, meetings: int = 1 << 20) -> DataFrame:
     """The ``k`` other groups that share most members with each group, by the Jaccard index:
     ``(group, other, shared, similarity, rank)``. Groups without a common member never meet.
 
@@ -54,6 +56,9 @@ def most_similar_groups(df: DataFrame, group: str, member: str, k: int = 5, busy
     the more similar, the smaller they are, so for each mask and number of shared bits only
     the ``k + 1`` smallest groups can be among the best.
 
+    The meetings are counted before they are made and dealt over as many tasks as keep about ``meetings``
+    in each, so a task's memory does not grow with the table. A group that many others meet is spread over four tasks.
+
     Rows with a null group or member are left out. Of equally similar groups, any may come first.
     """
     pairs = df.select(F.col(group).alias("a"), F.col(member).alias("m")).where("a IS NOT NULL AND m IS NOT NULL").distinct()
@@ -64,23 +69,30 @@ def most_similar_groups(df: DataFrame, group: str, member: str, k: int = 5, busy
     groups = pairs.groupBy("a").agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"))
 
     usual = pairs.where(~F.col("m").isin(top)) if top else pairs
-    met = (usual.join(usual.withColumnRenamed("a", "b"), "m").where("a < b")
-           .groupBy("a", "b").agg(F.count("*").alias("n")))
-    sides = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    other = groups.select(F.col("a").alias("b"), F.col("size").alias("size_b"), F.col("mask").alias("mask_b"))
-    found = (met.select(sides.alias("s"), "n").select("s.a", "s.b", "n").join(groups, "a").join(other, "b")
-             .select("a", "b", "size", "size_b", (F.col("n") + F.bit_count(F.col("mask").bitwiseAND(F.col("mask_b")))).alias("shared")))
+    total = usual.groupBy("m").agg(F.count("*").alias("n")).agg(F.sum(F.col("n") * (F.col("n") - 1))).first()[0] or 0
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(total / meetings))
+    one = usual.join(groups, "a").repartition(tasks, "m")
+    other = one.select("m", F.col("a").alias("b"), F.col("size").alias("size_b"), F.col("mask").alias("mask_b"))
+    sizes, busy_shared = F.col("size") + F.col("size_b"), F.bit_count(F.col("mask").bitwiseAND(F.col("mask_b")))
+    keys = ["a", "b", "part", "sizes", "busy_shared"]
+    found = (one.join(other, "m").where("a <> b")
+             .select("a", "b", F.pmod(F.hash("b"), F.lit(4)).alias("part"), sizes.alias("sizes"), busy_shared.alias("busy_shared"))
+             .repartition(tasks, "a", "part").groupBy(*keys).agg(F.count("*").alias("n"))
+             .select("a", "b", "sizes", (F.col("n") + F.col("busy_shared")).alias("shared")))
+    similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
+    best = lambda rows: (rows.withColumn("similarity", similarity)
+                         .withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("similarity"), "b")))
+                         .where(F.col("rank") <= k))
     if top:
-        found = found.unionByName(_through_busy_members(groups, other, k))
-        found = found.groupBy("a", "b", "size", "size_b").agg(F.max("shared").alias("shared"))
-    similarity = F.col("shared") / (F.col("size") + F.col("size_b") - F.col("shared"))
-    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("similarity"), "b"))
-    return (found.select("a", "b", "shared", similarity.alias("similarity")).withColumn("rank", rank).where(F.col("rank") <= k)
-            .select(F.col("a").alias(group), F.col("b").alias("other"), "shared", "similarity", "rank"))
+        # of a pair found both ways, the row that also counts the usual members has the larger number
+        through = best(found).select(*found.columns).unionByName(_through_busy_members(groups, k))
+        found = through.groupBy("a", "b", "sizes").agg(F.max("shared").alias("shared"))
+    return best(found).select(F.col("a").alias(group), F.col("b").alias("other"), "shared", "similarity", "rank")
 
 
-def _through_busy_members(groups: DataFrame, other: DataFrame, k: int) -> DataFrame:
+def _through_busy_members(groups: DataFrame, k: int) -> DataFrame:
     """Each group with the smallest groups that share busy members with it, one list per number of these."""
+    other = groups.select(F.col("a").alias("b"), F.col("size").alias("size_b"), F.col("mask").alias("mask_b"))
     smallest = lambda keys: F.row_number().over(Window.partitionBy(*keys).orderBy("size_b", "b"))
     per_mask = other.where("mask_b > 0").withColumn("r", smallest(["mask_b"])).where(F.col("r") <= k + 1).drop("r")
     masks = per_mask.select(F.col("mask_b").alias("mask")).distinct()
@@ -89,4 +101,4 @@ def _through_busy_members(groups: DataFrame, other: DataFrame, k: int) -> DataFr
     lists = (masks.join(F.broadcast(per_mask), F.col("mask").bitwiseAND(F.col("mask_b")) != 0)
              .withColumn("shared", shared).withColumn("r", smallest(["mask", "shared"])).where(F.col("r") <= k + 1))
     return (groups.join(F.broadcast(lists.select("mask", "b", "size_b", "shared")), "mask").where("a <> b")
-            .select("a", "b", "size", "size_b", "shared"))
+            .select("a", "b", (F.col("size") + F.col("size_b")).alias("sizes"), "shared"))
