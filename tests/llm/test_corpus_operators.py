@@ -138,6 +138,12 @@ def test_main_text_of_marked_and_plain_pages(spark):
     assert found == {k: (t, len(t)) for k, t in want.items()}
 
 
+def test_suffixes_are_sorted():
+    rng = np.random.default_rng(2)
+    for codes in ([], [5], [1] * 40, [1, 2] * 30, *(rng.integers(0, n, 200).tolist() for n in (2, 5, 1000))):
+        assert extraction.suffix_array(np.array(codes, np.int64)).tolist() == sorted(range(len(codes)), key=lambda i: codes[i:])
+
+
 def test_passages_on_several_pages_equal_a_plain_search(spark):
     rng = np.random.default_rng(1)
     page = np.repeat(np.arange(6), 30)
