@@ -134,6 +134,22 @@ def test_typing_and_quarantine(spark, tmp):
     assert not tables.table_exists(spark, f"{tmp}/strict/raw")
 
 
+def test_one_large_row_group_is_loaded_by_several_tasks(spark, tmp):
+    number = F.when(F.col("id") % 1000 == 7, "n/a").otherwise((F.col("id") % 300_000).cast("string"))
+    rows = spark.range(0, 600_000, 1, 1).select(*[number.alias(c) if c == "number" else F.lit("1").alias(c) for c in RAW])
+    rows.write.parquet(f"{tmp}/raw")
+    loaded = airline.lenient_load(spark, spark.read.parquet(f"{tmp}/raw"), f"{tmp}/wh", dt.datetime(2024, 1, 1))
+    assert loaded.select(F.input_file_name()).distinct().count() > 1
+    copies = loaded.groupBy("number").count()
+    assert copies.count() == 299_700 and copies.where("count != 2").isEmpty()
+    assert spark.read.parquet(f"{tmp}/wh/quarantine").count() == 600
+
+
+def test_spread_keeps_rows_without_a_file(spark):
+    assert sorted(r["id"] for r in tables.spread(spark.range(0, 50, 1, 1), 10).collect()) == list(range(50))
+    assert tables.spread(spark.range(0), 10).isEmpty()
+
+
 def test_merge_policies_differ(spark, tmp):
     b1 = spark.createDataFrame([raw_row("1", "p1", "Ann", "30", "1/1/2022"), raw_row("2", None, "Nul", "1", "1/1/2022")],
                                airline.RAW_TEXT_SCHEMA)
