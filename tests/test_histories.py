@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tidewater.operators import logistic, sets
 from tidewater.plans import airline, census, rentals, reviews
@@ -68,6 +69,24 @@ def test_meetings_of_groups_are_dealt_over_more_tasks(spark):
     assert similar(meetings=40) == similar() and len(similar()) == 38 * 5
 
 
+def test_two_groups_meet_once_for_each_shared_member(spark):
+    # group 0 shares a member with each other group, which no two of the others do, and groups 1 and 2 share two more
+    pairs = [(0, m) for m in range(1, 61)] + [(g, g) for g in range(1, 61)] + [(1, 100), (2, 100), (1, 101), (2, 101)]
+    one = spark.createDataFrame(pairs, "a long, m long").selectExpr("*", "1L AS size", "0 AS mask")
+    met = sets._meetings(one, 15).withColumn("at", F.spark_partition_id())
+    assert met.rdd.getNumPartitions() == 15
+    rows = met.collect()
+    assert sorted((r.a, r.b) for r in rows) == sorted([(0, g) for g in range(1, 61)] + [(1, 2)] * 2)
+    assert len({r["at"] for r in rows if r.a == 0}) == 5 and len({r["at"] for r in rows if r.a == 1}) == 1
+
+
+def test_similar_groups_with_gaps_and_repeats(spark):
+    rows = [(1, 7), (1, 7), (2, 7), (2, 8), (None, 7), (3, None), (None, None), (4, 9)]
+    df = spark.createDataFrame(rows, "film long, renter long")
+    assert sorted(map(tuple, sets.most_similar_groups(df, "film", "renter").collect())) == [(1, 2, 1, 0.5, 1), (2, 1, 1, 0.5, 1)]
+    assert sets.most_similar_groups(df.limit(0), "film", "renter").isEmpty()
+
+
 def test_also_rented_finds_shared_renters(spark):
     inventory = spark.createDataFrame([(1, 10), (2, 10), (3, 20), (4, 30)], "inventory_id long, film_id long")
     rental = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (1, 2), (4, 3), (99, 3)], "inventory_id long, customer_id long")

film_also_rented: let two films meet once for each renter they share

Symptom: film_also_rented wrote 268 MB of shuffle files for 31 MB of input, nearly all of it one row for each two films of a renter.
Evidence: each two films met twice, once from either side, and all 16.0 million meetings were shuffled before they were counted (221 MB).
Fix: two films meet once, are counted once, and the count is used for both. Films fall into blocks and each two blocks have one partition, so a film that many others meet is spread over more tasks as the table grows.
Effect: at 1 GB of input CPU 852 -> 714 s, shuffle 2.81 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 4062 -> 3167 s, shuffle 17.75 -> 14.13 GB, spill 0.01 -> 0.01 GB, read 0.37 -> 0.37 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 923 -> 923 MB; with hot keys, at 1 GB of input CPU 488 -> 512 s, shuffle 1.10 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -57,7 +57,8 @@ def most_similar_groups(df: DataFrame, group: str, member: str, k: int = 5, busy
     the ``k + 1`` smallest groups can be among the best.
 
     The meetings are counted before they are made and dealt over as many tasks as keep about ``meetings``
-    in each, so a task's memory does not grow with the table. A group that many others meet is spread over four tasks.
+    in each, so a task's memory does not grow with the table. Two groups meet once for each member they
+    share, and what they share then counts for both.
 
     Rows with a null group or member are left out. Of equally similar groups, any may come first.
     """
@@ -72,13 +73,10 @@ def most_similar_groups(df: DataFrame, group: str, member: str, k: int = 5, busy
     total = usual.groupBy("m").agg(F.count("*").alias("n")).agg(F.sum(F.col("n") * (F.col("n") - 1))).first()[0] or 0
     tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(total / meetings))
     one = usual.join(groups, "a").repartition(tasks, "m")
-    other = one.select("m", F.col("a").alias("b"), F.col("size").alias("size_b"), F.col("mask").alias("mask_b"))
-    sizes, busy_shared = F.col("size") + F.col("size_b"), F.bit_count(F.col("mask").bitwiseAND(F.col("mask_b")))
-    keys = ["a", "b", "part", "sizes", "busy_shared"]
-    found = (one.join(other, "m").where("a <> b")
-             .select("a", "b", F.pmod(F.hash("b"), F.lit(4)).alias("part"), sizes.alias("sizes"), busy_shared.alias("busy_shared"))
-             .repartition(tasks, "a", "part").groupBy(*keys).agg(F.count("*").alias("n"))
-             .select("a", "b", "sizes", (F.col("n") + F.col("busy_shared")).alias("shared")))
+    either_way = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    found = (_meetings(one, tasks).groupBy("a", "b", "part", "sizes", "busy_shared").agg(F.count("*").alias("n"))
+             .select(either_way.alias("pair"), "sizes", (F.col("n") + F.col("busy_shared")).alias("shared"))
+             .select("pair.*", "sizes", "shared"))
     similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
     best = lambda rows: (rows.withColumn("similarity", similarity)
                          .withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("similarity"), "b")))
@@ -90,6 +88,22 @@ def most_similar_groups(df: DataFrame, group: str, member: str, k: int = 5, busy
     return best(found).select(F.col("a").alias(group), F.col("b").alias("other"), "shared", "similarity", "rank")
 
 
+def _meetings(one: DataFrame, tasks: int) -> DataFrame:
+    """A row for each member that two groups share, the lesser group as ``a``, dealt over ``tasks`` partitions or a few more.
+
+    Groups fall into blocks, and each two blocks have one partition. So all meetings of two groups are in one
+    place, and those of a group that many others meet are in as many places as there are blocks.
+    """
+    blocks = math.ceil((math.sqrt(8 * tasks + 1) - 1) / 2)
+    block = lambda column: F.pmod(F.hash(column), F.lit(blocks))
+    low, high = F.least(block("a"), block("b")), F.greatest(block("a"), block("b"))
+    other = one.select("m", F.col("a").alias("b"), F.col("size").alias("size_b"), F.col("mask").alias("mask_b"))
+    return (one.join(other, "m").where("a < b")
+            .select("a", "b", (high * (high + 1) / 2 + low).cast("int").alias("part"), (F.col("size") + F.col("size_b")).alias("sizes"),
+                    F.bit_count(F.col("mask").bitwiseAND(F.col("mask_b"))).alias("busy_shared"))
+            .repartitionById(blocks * (blocks + 1) // 2, "part"))
+
+
 def _through_busy_members(groups: DataFrame, k: int) -> DataFrame:
     """Each group with the smallest groups that share busy members with it, one list per number of these."""
     other = groups.select(F.col("a").alias("b"), F.col("size").alias("size_b"), F.col("mask").alias("mask_b"))
