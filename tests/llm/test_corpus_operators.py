@@ -105,6 +105,21 @@ def test_no_link_along_strong_directions_is_missed(spark):
     assert {r.vec_id: r.n_links for r in found} == dict(enumerate(count))
 
 
+def test_vectors_are_copied_once_for_each_region_they_visit(spark, monkeypatch):
+    for name, n in (("FEWEST", 60), ("NUMBERS", 1), ("BLOCK", 16)):
+        monkeypatch.setattr(vectors, name, n)
+    rng = np.random.default_rng(8)
+    # 150 near copies of one vector fill a cell that is larger than a region
+    rows = np.concatenate([rng.normal(size=(400, 24)), rng.normal(size=24) + rng.normal(size=(150, 24)) * 0.1]).astype("f4")
+    table = spark.createDataFrame([(i, 1, row.tolist()) for i, row in enumerate(rows)], "mark long, copies long, embedding array<float>")
+    centres = {24: vectors.spherical_kmeans(rows / np.linalg.norm(rows.astype(float), axis=1, keepdims=True), 30)}
+    placed = vectors.into_cells(table, centres, 0.9, float("inf")).select("mark", "region", "cells").collect()
+    assert len({(r.mark, r.region) for r in placed}) == len(placed) < sum(len(r.cells) for r in placed)
+    sound = rows / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    found = vectors.near_duplicates(table, cell_size=20, id_col="mark").collect()
+    assert {r.mark: r.n_links for r in found} == dict(enumerate(((sound @ sound.T >= 0.9).sum(axis=1) - 1).tolist()))
+
+
 def test_archives_return_what_was_written(spark):
     long = "<p>é" + "x" * 300_000
     pages = [(5, "http://a/\r\nX: 1", long), (2, None, long), (9, "u", "short"), (8, "u", "short"), (7, "u", None), (2, "u", long), (None, "u", "y" * 200)]

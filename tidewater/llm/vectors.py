op10: copy a vector once for each region of cells, not once for each cell

Symptom: on five times the vectors, op10 shuffled 11 times as much (15 and 161 MB) and took 9.6 times the task CPU.
Evidence: vectors without clear clusters visit about half of all cells. Each visit was a full copy of the vector: 1.3 million rows for 51,000 vectors, which were stored, shuffled and sent to Python.
Fix: neighbouring cells form regions of a bounded size. A vector is copied once for each region, with the list of cells it visits there, and is compared with the vectors of those cells as before. Cosines are computed in smaller blocks, and links are only counted where a block has any.
Effect: at 0.6 GB of input CPU 351 -> 300 s, shuffle 0.71 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 114 -> 114 MB; at 6 GB of input CPU 9899 -> 3433 s, shuffle 31.03 -> 10.70 GB, spill 41.23 -> 0.00 GB, read 8.36 -> 2.72 GB, longest task 167 -> 32 s, peak JVM execution memory of a task 1174 -> 218 MB; with hot keys, at 0.6 GB of input CPU 376 -> 254 s, shuffle 0.45 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.18 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 185 -> 112 MB.

@@ -14,7 +14,9 @@ from tidewater.llm.components import components, stored
 from tidewater.session import read_table
 
 #: Vectors on either side of one block of cosines.
-BLOCK = 2048
+BLOCK = 1024
+#: Vectors on either side that one task holds at once: as many as have ``NUMBERS`` elements, and at least ``FEWEST``.
+NUMBERS, FEWEST = 1 << 20, 2048
 
 
 def unit(column: pa.Array) -> np.ndarray:
@@ -47,8 +49,8 @@ def by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Recor
                 yield length, part.slice(at, BLOCK)
 
 
-def least_cosines(vectors: DataFrame, centres: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """For each centre, by length, the least cosine of the vectors that live in its cell; 2 for an empty cell."""
+def measured_cells(vectors: DataFrame, centres: dict[int, np.ndarray]) -> tuple[dict[int, np.ndarray], dict[int, np.ndarray]]:
+    """For each centre, by length: the least cosine of the vectors that live in its cell, 2 for an empty cell, and their number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length, part in by_length(batches):
             if length in centres:
@@ -57,29 +59,46 @@ def least_cosines(vectors: DataFrame, centres: dict[int, np.ndarray]) -> dict[in
                 least = np.full(len(centres[length]), 2.0)
                 np.minimum.at(least, cell, near[row, cell])
                 found = np.flatnonzero(least < 2)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), length), pa.int32()), pa.array(found, pa.int32()), pa.array(least[found])],
-                                                 ["length", "cell", "least"])
+                living = np.bincount(near.argmax(axis=1), minlength=len(least))[found]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), length), pa.int32()), pa.array(found, pa.int32()), pa.array(least[found]), pa.array(living)],
+                                                 ["length", "cell", "least", "living"])
 
     edges = {length: np.full(len(rows), 2.0) for length, rows in centres.items()}
+    living = {length: np.zeros(len(rows), np.int64) for length, rows in centres.items()}
     if centres:
-        for row in vectors.select("embedding").mapInArrow(run, "length int, cell int, least double").groupBy("length", "cell").agg(F.min("least").alias("least")).collect():
-            edges[row.length][row.cell] = row.least
-    return edges
+        found = vectors.select("embedding").mapInArrow(run, "length int, cell int, least double, living bigint")
+        for row in found.groupBy("length", "cell").agg(F.min("least").alias("least"), F.sum("living").alias("living")).collect():
+            edges[row.length][row.cell], living[row.length][row.cell] = row.least, row.living
+    return edges, living
+
+
+def regions(living: np.ndarray, most: int) -> np.ndarray:
+    """The region of each cell: runs of cells in which at most ``most`` vectors live, or a single larger cell."""
+    found, region, held = [], 0, 0
+    for n in living:
+        if held and held + n > most:
+            region, held = region + 1, 0
+        held += n
+        found.append(region)
+    return np.array(found)
 
 
 def into_cells(vectors: DataFrame, centres: dict[int, np.ndarray], least: float, spread: float) -> DataFrame:
-    """``vectors`` with a row for each ``cell`` that a vector belongs to (``home``) or visits.
+    """``vectors`` with a row for each ``region`` in which a vector lives or visits ``cells``; ``home`` is the cell it lives in.
 
     A vector lives in the cell of its nearest centre among those for its ``length``; a length
     without centres is one cell. It visits a later cell if a vector with a cosine of ``least``
     to it could live there: the plane between the two centres must be within that angle, and
     so must the cell's furthest vector. With a finite ``spread``, the plane must also be nearer
     than so many standard deviations of a step in a random direction.
+
+    Neighbouring cells form regions, so a vector that visits many cells is copied once for each region.
     """
     angle = np.arccos(np.clip(least, -1, 1))
-    edges = least_cosines(vectors, centres)
+    edges, living = measured_cells(vectors, centres)
+    region_of = {length: regions(n, max(FEWEST, NUMBERS // length)) for length, n in living.items()}
 
-    def cells(length: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def visited(length: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if length not in centres:
             return np.arange(len(rows)), np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
         points = centres[length]
@@ -98,13 +117,15 @@ def into_cells(vectors: DataFrame, centres: dict[int, np.ndarray], least: float,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length, part in by_length(batches):
-            row, cell, home = cells(length, unit(part.column("embedding")))
-            found = part.take(pa.array(row))
+            row, cell, home = visited(length, unit(part.column("embedding")))
+            region = region_of[length][cell] if length in centres else cell
+            first = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(region, prepend=-1))
+            row, cells = row[first], pa.ListArray.from_arrays(pa.array(np.append(first, len(cell)), pa.int32()), pa.array(cell, pa.int32()))
             yield pa.RecordBatch.from_arrays(
-                [*found.columns, pa.array(np.full(len(row), length), pa.int32()), pa.array(cell, pa.int32()), pa.array(cell == home[row])],
-                [*part.schema.names, "length", "cell", "home"])
+                [*part.take(pa.array(row)).columns, pa.array(np.full(len(row), length), pa.int32()), pa.array(region[first], pa.int32()), cells, pa.array(home[row], pa.int32())],
+                [*part.schema.names, "length", "region", "cells", "home"])
 
-    return vectors.mapInArrow(run, "mark bigint, copies bigint, embedding array<float>, length int, cell int, home boolean")
+    return vectors.mapInArrow(run, "mark bigint, copies bigint, embedding array<float>, length int, region int, cells array<int>, home int")
 
 
 def linked_groups(hit: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -123,30 +144,43 @@ def linked_groups(hit: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def compare(least: float):
-    """A function from one block to (``mark``, ``links``, ``peer``) rows.
+    """A function from one part of a region to (``mark``, ``links``, ``peer``) rows.
 
-    Each vector gets its number of partners in the block, copies included; two that live in
-    the cell meet once on each side, so only visitors are counted on the right. Each connected
-    part gives links from all its vectors to one, which keeps it connected.
+    The vectors on the left meet those on the right that live in or visit their cell, in blocks. Each vector
+    gets its number of partners in the block, copies included; two that live in the cell meet once on each
+    side, so only visitors are counted on the right. Each connected part gives links from all its vectors
+    to one, which keeps it connected.
     """
-    def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        home, other = (table.filter(pa.array(table["left"].to_numpy() == side)) for side in (True, False))
-        marks, peers = home["mark"].to_numpy(), other["mark"].to_numpy()
-        links, back, pairs = np.zeros(len(marks), np.int64), np.zeros(len(peers), np.int64), []
-        if len(marks) and len(peers):
-            cosine = unit(home["embedding"].combine_chunks()) @ unit(other["embedding"].combine_chunks()).T
-            hit = (cosine >= least) & (marks[:, None] != peers[None])
-            links = hit @ other["copies"].to_numpy()
-            back = (home["copies"].to_numpy() @ hit) * ~other["home"].to_numpy()
-            for rows, columns in linked_groups(hit):
-                group = np.unique(np.concatenate([marks[rows], peers[columns]]))
-                pairs.append(np.stack([group[1:], np.full(len(group) - 1, group[0])]))
-        a, b = np.concatenate([np.empty((2, 0), np.int64), *pairs], axis=1)
+    def block(living: pa.Table, other: pa.Table, visits: np.ndarray) -> pa.Table:
+        marks, peers = living["mark"].to_numpy(), other["mark"].to_numpy()
+        hit = unit(living["embedding"].combine_chunks()) @ unit(other["embedding"].combine_chunks()).T >= least
+        row, column = np.flatnonzero(hit.any(axis=1)), np.flatnonzero(hit.any(axis=0))
+        marks, peers = marks[row], peers[column]
+        hit = hit[np.ix_(row, column)] & (marks[:, None] != peers[None])
+        links = hit @ other["copies"].to_numpy()[column]
+        back = (living["copies"].to_numpy()[row] @ hit) * visits[column]
+        pairs = [np.empty((2, 0), np.int64)]
+        for rows, columns in linked_groups(hit):
+            group = np.unique(np.concatenate([marks[rows], peers[columns]]))
+            pairs.append(np.stack([group[1:], np.full(len(group) - 1, group[0])]))
+        a, b = np.concatenate(pairs, axis=1)
         marks, links = np.concatenate([marks, peers]), np.concatenate([links, back])
         found = np.flatnonzero(links)
         return pa.table({"mark": np.concatenate([marks[found], a]), "links": np.concatenate([links[found], np.zeros(len(a), np.int64)]),
-                         "peer": pa.array(np.concatenate([marks[found], b]))})
+                         "peer": np.concatenate([marks[found], b])})
+
+    def run(table: pa.Table) -> pa.Table:
+        left, right = table.filter(pc.field("left")), table.filter(~pc.field("left"))
+        cells = right["cells"].combine_chunks()
+        guest, cell = pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy()
+        found = [pa.table({name: pa.array([], pa.int64()) for name in ("mark", "links", "peer")})]
+        for own in pc.unique(left["home"]).to_pylist():
+            living, there = left.filter(pc.field("home") == own), guest[cell == own]
+            for at in range(0, len(there), BLOCK):
+                other = right.take(pa.array(there[at:at + BLOCK]))
+                visits = other["home"].to_numpy() != own
+                found += [block(living.slice(i, BLOCK), other, visits) for i in range(0, len(living), BLOCK)]
+        return pa.concat_tables(found).combine_chunks()
 
     return run
 
@@ -189,14 +223,17 @@ def near_duplicates(rows: DataFrame, least: float = 0.9, cell_size: int = 1000,
                for length, rows in fitted.items()}
 
     placed = stored(into_cells(vectors, centres, least, spread), "cells")
-    blocks = placed.groupBy("length", "cell").agg(F.ceil(F.count_if("home") / BLOCK).cast("int").alias("across"),
-                                        F.ceil(F.count("*") / BLOCK).cast("int").alias("down"))
-    sized = placed.join(blocks, ["length", "cell"]).where("across > 0")
+    lives = F.get("cells", F.lit(0)) == F.col("home")
+    side = F.greatest(F.lit(FEWEST), F.floor(NUMBERS / F.col("length")))
+    parts = placed.groupBy("length", "region").agg(F.ceil(F.count_if(lives) / side).cast("int").alias("across"),
+                                                   F.ceil(F.count("*") / side).cast("int").alias("down"))
+    # at most one row for each centre and each length of vectors
+    sized = placed.join(F.broadcast(parts), ["length", "region"]).where("across > 0")
     deal = lambda n: F.pmod(F.hash("mark"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = sized.where("home").select("length", "cell", deal("across").alias("i"), every("down").alias("j"), F.lit(True).alias("left"), "home", "mark", "copies", "embedding")
-    right = sized.select("length", "cell", every("across").alias("i"), deal("down").alias("j"), F.lit(False).alias("left"), "home", "mark", "copies", "embedding")
-    found = stored(left.unionByName(right).groupBy("length", "cell", "i", "j").applyInArrow(compare(least), "mark bigint, links bigint, peer bigint"), "vector-links")
+    left = sized.where(lives).select("length", "region", deal("across").alias("i"), every("down").alias("j"), F.lit(True).alias("left"), "home", "cells", "mark", "copies", "embedding")
+    right = sized.select("length", "region", every("across").alias("i"), deal("down").alias("j"), F.lit(False).alias("left"), "home", "cells", "mark", "copies", "embedding")
+    found = stored(left.unionByName(right).groupBy("length", "region", "i", "j").applyInArrow(compare(least), "mark bigint, links bigint, peer bigint"), "vector-links")
 
     roots = components(found.where("mark <> peer").select(F.col("mark").alias("a"), F.col("peer").alias("b")).distinct())
     partners = found.groupBy("mark").agg(F.sum("links").alias("links"))
